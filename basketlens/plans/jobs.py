@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.operators import cleaning as C
 from basketlens.operators import features as FT
+from basketlens.operators import migration as MG
+from basketlens.operators import scaling as SC
 from basketlens.plans import stages as S
 from basketlens.sources.store import TableStore, default_root
 from basketlens.sources.tables import INVOICE_COLUMNS
@@ -72,3 +74,46 @@ def feature_summary(spark: SparkSession, source: str) -> DataFrame:
 def row_and_customer_counts(spark: SparkSession, source: str) -> DataFrame:
     raw = S.raw_lines(spark, source)
     return FT.row_and_customer_counts(raw, C.clean_invoice_lines(raw))
+
+
+# --- scaling --------------------------------------------------------------
+
+def skewed_feature_selection(spark: SparkSession, source: str) -> DataFrame:
+    return SC.skewed_feature_selection(S.features(spark, source))
+
+
+def scaler_parameters(spark: SparkSession, source: str) -> DataFrame:
+    return S.scaler_table(spark, source)
+
+
+def scale_features(spark: SparkSession, source: str, store: TableStore | None = None) -> DataFrame:
+    """Scaled customer table, stored with its parameter table."""
+    st = _store(spark, store)
+    params = st.write(S.scaler_table(spark, source), "scaler_parameters")
+    return st.write(SC.apply_scaler(S.features(spark, source), params), "scaled_features")
+
+
+def unscale_features(spark: SparkSession, source: str) -> DataFrame:
+    return SC.unscale_features(S.scaled(spark, source), S.scaler_table(spark, source))
+
+
+def feature_histograms(spark: SparkSession, source: str) -> DataFrame:
+    return SC.feature_histograms(S.features(spark, source), S.scaled(spark, source))
+
+
+# --- migration ------------------------------------------------------------
+
+def period_segments(spark: SparkSession, source: str) -> DataFrame:
+    return S.period_segments(spark, source)
+
+
+def segment_migration(spark: SparkSession, source: str) -> DataFrame:
+    return MG.segment_migration(S.period_segments(spark, source))
+
+
+def migration_cohorts(spark: SparkSession, source: str) -> DataFrame:
+    return MG.migration_cohorts(S.period_segments(spark, source))
+
+
+def segment_retention(spark: SparkSession, source: str) -> DataFrame:
+    return MG.segment_retention(MG.segment_migration(S.period_segments(spark, source)))

@@ -28,3 +28,18 @@ def features(spark: SparkSession, source: str) -> DataFrame:
 
 def rule_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return read_table(spark, source, name)
+
+
+def scaler_table(spark: SparkSession, source: str) -> DataFrame:
+    from basketlens.operators.scaling import scaler_parameters
+    return scaler_parameters(features(spark, source))
+
+
+def scaled(spark: SparkSession, source: str) -> DataFrame:
+    from basketlens.operators.scaling import apply_scaler
+    return apply_scaler(features(spark, source), scaler_table(spark, source))
+
+
+def period_segments(spark: SparkSession, source: str) -> DataFrame:
+    from basketlens.operators.migration import period_segments as build
+    return build(clean_lines(spark, source))
