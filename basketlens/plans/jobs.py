@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketlens.operators import churn_labels as CL
 from basketlens.operators import cleaning as C
 from basketlens.operators import features as FT
 from basketlens.operators import migration as MG
@@ -117,3 +118,21 @@ def migration_cohorts(spark: SparkSession, source: str) -> DataFrame:
 
 def segment_retention(spark: SparkSession, source: str) -> DataFrame:
     return MG.segment_retention(MG.segment_migration(S.period_segments(spark, source)))
+
+
+# --- churn labels ---------------------------------------------------------
+
+def churn_labels(spark: SparkSession, source: str) -> DataFrame:
+    return S.churn_labels(spark, source)
+
+
+def churn_base_rate(spark: SparkSession, source: str) -> DataFrame:
+    return CL.churn_base_rate(S.churn_labels(spark, source))
+
+
+def churn_split(spark: SparkSession, source: str) -> DataFrame:
+    return S.churn_split(spark, source).drop("recency", "threshold", "fold")
+
+
+def churn_class_weights(spark: SparkSession, source: str) -> DataFrame:
+    return CL.churn_class_weights(S.churn_split(spark, source))

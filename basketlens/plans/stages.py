@@ -43,3 +43,13 @@ def scaled(spark: SparkSession, source: str) -> DataFrame:
 def period_segments(spark: SparkSession, source: str) -> DataFrame:
     from basketlens.operators.migration import period_segments as build
     return build(clean_lines(spark, source))
+
+
+def churn_labels(spark: SparkSession, source: str, pct: float = 90.0) -> DataFrame:
+    from basketlens.operators.churn_labels import churn_labels as build
+    return build(features(spark, source), pct)
+
+
+def churn_split(spark: SparkSession, source: str) -> DataFrame:
+    from basketlens.operators.churn_labels import churn_split as build
+    return build(churn_labels(spark, source))
