@@ -17,6 +17,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
+def pin(small: DataFrame) -> DataFrame:
+    """Evaluate a small table once and return it as a local DataFrame.
+
+    Approximate aggregates may differ between two evaluations of the same
+    plan; a table that several branches of one plan depend on (bucket
+    bounds, quantile brackets) is therefore computed once. Only for tables
+    whose size is fixed by the call (groups x buckets), never by the data.
+    """
+    spark = small.sparkSession
+    return spark.createDataFrame(small.collect(), small.schema)
+
+
 def _bucketed(df: DataFrame, key: str, by: list[str], buckets: int) -> DataFrame:
     """Add ``_b``: the index of the value range of ``key`` (within each group of ``by``).
 
@@ -25,9 +37,9 @@ def _bucketed(df: DataFrame, key: str, by: list[str], buckets: int) -> DataFrame
     probs = [i / buckets for i in range(1, buckets)]
     keys = by or ["_grp"]
     src = df if by else df.withColumn("_grp", F.lit(0))
-    bounds = src.groupBy(*keys).agg(
+    bounds = pin(src.groupBy(*keys).agg(
         F.percentile_approx(F.col(key).cast("double"), F.array(*[F.lit(p) for p in probs]),
-                            10_000).alias("_bounds"))
+                            10_000).alias("_bounds")))
     # One row per group; callers rank within a handful of groups.
     out = src.join(F.broadcast(bounds), keys)
     out = out.withColumn("_b", F.size(F.filter("_bounds", lambda b: b < F.col(key).cast("double"))))

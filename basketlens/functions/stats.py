@@ -120,10 +120,11 @@ def _bracketed_percentiles(base: DataFrame, keys: list[str], probs, names,
                       for i, lp in enumerate(lo_probs)]).alias("lo"),
             F.array(*[F.col("_max") if hp >= 1 else F.col("_hi")[i]
                       for i, hp in enumerate(hi_probs)]).alias("hi"))).alias("b"))
-    brackets = (brackets.select(*keys, "_n", "b.i", "b.p", "b.lo", "b.hi")
-                .withColumn("pos", (F.col("_n") - 1).cast("double") * F.col("p"))
-                .withColumn("k_lo", F.floor("pos").cast("bigint"))
-                .withColumn("k_hi", F.ceil("pos").cast("bigint")))
+    from basketlens.functions.ranking import pin
+    brackets = pin(brackets.select(*keys, "_n", "b.i", "b.p", "b.lo", "b.hi")
+                   .withColumn("pos", (F.col("_n") - 1).cast("double") * F.col("p"))
+                   .withColumn("k_lo", F.floor("pos").cast("bigint"))
+                   .withColumn("k_hi", F.ceil("pos").cast("bigint")))
 
     # One bracket row per (group, probability): bounded by the call.
     joined = base.join(F.broadcast(brackets.select(*keys, "i", "lo", "hi")), keys)

@@ -45,13 +45,23 @@ def snapshot_time(clean: DataFrame) -> DataFrame:
         F.col("n_lines").cast("bigint"))
 
 
+def money_sum(column: str):
+    """Exact, order-independent sum of a money column, returned as double.
+
+    Double sums depend on the order rows arrive in; a plan that evaluates
+    the same revenue twice (e.g. once for a quantile, once per customer)
+    must see the same value both times, so money is summed as DECIMAL.
+    """
+    return F.sum(F.col(column).cast("decimal(38,10)")).cast("double")
+
+
 def customer_aggregates(clean: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """First and last sale, distinct invoices, revenue and distinct products per customer."""
     return clean.groupBy(*by, "customer_id").agg(
         F.min("invoice_ts").alias("first_ts"),
         F.max("invoice_ts").alias("last_ts"),
         F.count_distinct("invoice").alias("n_invoices"),
-        F.sum("total_price").alias("monetary"),
+        money_sum("total_price").alias("monetary"),
         F.count_distinct("stock_code").alias("n_products"))
 
 

@@ -11,19 +11,42 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.operators.cleaning import clean_invoice_lines
 from basketlens.operators.features import customer_features
+from basketlens.session import cut_lineage
 from basketlens.sources.tables import read_invoice_lines, read_table
 
+_MATERIALISED: dict[tuple, DataFrame] = {}
+
+
+def materialised(spark: SparkSession, source: str, name: str, build) -> DataFrame:
+    """Build stage ``name`` once per session and source, checkpointed.
+
+    Downstream stages read the checkpoint instead of re-deriving the stage in
+    every branch of their plans; the checkpoint lives in the cluster's shared
+    ``spark.checkpoint.dir``, so a lost executor does not lose it.
+    """
+    key = (id(spark), spark.sparkContext.applicationId, source, name)
+    if key not in _MATERIALISED:
+        _MATERIALISED[key] = cut_lineage(build())
+    return _MATERIALISED[key]
+
+
+def forget_materialised() -> None:
+    """Drop references to materialised stages (each run then rebuilds them)."""
+    _MATERIALISED.clear()
+
 
 def raw_lines(spark: SparkSession, source: str) -> DataFrame:
     return read_invoice_lines(spark, source)
 
 
 def clean_lines(spark: SparkSession, source: str) -> DataFrame:
-    return clean_invoice_lines(raw_lines(spark, source))
+    return materialised(spark, source, "clean_lines",
+                        lambda: clean_invoice_lines(raw_lines(spark, source)))
 
 
 def features(spark: SparkSession, source: str) -> DataFrame:
-    return customer_features(clean_lines(spark, source))
+    return materialised(spark, source, "features",
+                        lambda: customer_features(clean_lines(spark, source)))
 
 
 def rule_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -32,12 +55,14 @@ def rule_table(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 def scaler_table(spark: SparkSession, source: str) -> DataFrame:
     from basketlens.operators.scaling import scaler_parameters
-    return scaler_parameters(features(spark, source))
+    return materialised(spark, source, "scaler_table",
+                        lambda: scaler_parameters(features(spark, source)))
 
 
 def scaled(spark: SparkSession, source: str) -> DataFrame:
     from basketlens.operators.scaling import apply_scaler
-    return apply_scaler(features(spark, source), scaler_table(spark, source))
+    return materialised(spark, source, "scaled",
+                        lambda: apply_scaler(features(spark, source), scaler_table(spark, source)))
 
 
 def period_segments(spark: SparkSession, source: str) -> DataFrame:
@@ -47,9 +72,10 @@ def period_segments(spark: SparkSession, source: str) -> DataFrame:
 
 def churn_labels(spark: SparkSession, source: str, pct: float = 90.0) -> DataFrame:
     from basketlens.operators.churn_labels import churn_labels as build
-    return build(features(spark, source), pct)
+    return materialised(spark, source, f"churn_labels_{pct}",
+                        lambda: build(features(spark, source), pct))
 
 
 def churn_split(spark: SparkSession, source: str) -> DataFrame:
     from basketlens.operators.churn_labels import churn_split as build
-    return build(churn_labels(spark, source))
+    return materialised(spark, source, "churn_split", lambda: build(churn_labels(spark, source)))
