@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketlens.operators import campaign as CP
 from basketlens.operators import churn_labels as CL
 from basketlens.operators import cleaning as C
 from basketlens.operators import features as FT
+from basketlens.operators import lifetime as LV
 from basketlens.operators import migration as MG
 from basketlens.operators import scaling as SC
 from basketlens.plans import stages as S
@@ -136,3 +138,58 @@ def churn_split(spark: SparkSession, source: str) -> DataFrame:
 
 def churn_class_weights(spark: SparkSession, source: str) -> DataFrame:
     return CL.churn_class_weights(S.churn_split(spark, source))
+
+
+# --- lifetime value ---------------------------------------------------------
+
+def lifetime_summary(spark: SparkSession, source: str) -> DataFrame:
+    return S.lifetime_summary(spark, source)
+
+
+def lifetime_holdout_summary(spark: SparkSession, source: str) -> DataFrame:
+    return S.lifetime_holdout(spark, source)
+
+
+def purchase_model_fit(spark: SparkSession, source: str) -> DataFrame:
+    return LV.purchase_model_fit(S.lifetime_summary(spark, source))
+
+
+def spend_model_fit(spark: SparkSession, source: str) -> DataFrame:
+    return LV.spend_model_fit(S.lifetime_summary(spark, source))
+
+
+def spend_frequency_correlation(spark: SparkSession, source: str) -> DataFrame:
+    return LV.spend_frequency_correlation(S.lifetime_summary(spark, source))
+
+
+def lifetime_value_scores(spark: SparkSession, source: str, store: TableStore | None = None) -> DataFrame:
+    """Scores per customer, stored, and stored again joined to the feature table."""
+    st = _store(spark, store)
+    scores = st.write(S.lifetime_scores(spark, source), "lifetime_value_scores")
+    st.write(S.features(spark, source).join(scores, "customer_id", "left"),
+             "customer_features_with_value")
+    return scores
+
+
+def lifetime_value_portfolio(spark: SparkSession, source: str) -> DataFrame:
+    return LV.lifetime_value_portfolio(S.lifetime_scores(spark, source))
+
+
+def lifetime_value_describe(spark: SparkSession, source: str) -> DataFrame:
+    return LV.lifetime_value_describe(S.lifetime_scores(spark, source))
+
+
+def top_value_customers(spark: SparkSession, source: str) -> DataFrame:
+    return CP.top_value_customers(S.lifetime_scores(spark, source))
+
+
+def lifetime_holdout_validation(spark: SparkSession, source: str) -> DataFrame:
+    return LV.lifetime_holdout_validation(S.lifetime_holdout(spark, source))
+
+
+def holdout_by_frequency(spark: SparkSession, source: str) -> DataFrame:
+    return LV.holdout_by_frequency(S.lifetime_holdout(spark, source))
+
+
+def holdout_decile_reliability(spark: SparkSession, source: str) -> DataFrame:
+    return LV.holdout_decile_reliability(S.lifetime_holdout(spark, source))

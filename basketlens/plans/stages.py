@@ -79,3 +79,19 @@ def churn_labels(spark: SparkSession, source: str, pct: float = 90.0) -> DataFra
 def churn_split(spark: SparkSession, source: str) -> DataFrame:
     from basketlens.operators.churn_labels import churn_split as build
     return materialised(spark, source, "churn_split", lambda: build(churn_labels(spark, source)))
+
+
+def lifetime_summary(spark: SparkSession, source: str) -> DataFrame:
+    from basketlens.operators.lifetime import lifetime_summary as build
+    return materialised(spark, source, "lifetime_summary", lambda: build(clean_lines(spark, source)))
+
+
+def lifetime_holdout(spark: SparkSession, source: str) -> DataFrame:
+    from basketlens.operators.lifetime import lifetime_holdout_summary as build
+    return materialised(spark, source, "lifetime_holdout", lambda: build(clean_lines(spark, source)))
+
+
+def lifetime_scores(spark: SparkSession, source: str) -> DataFrame:
+    from basketlens.operators.lifetime import lifetime_value_scores as build
+    return materialised(spark, source, "lifetime_scores",
+                        lambda: build(lifetime_summary(spark, source)))
