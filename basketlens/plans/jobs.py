@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from basketlens.operators import campaign as CP
 from basketlens.operators import churn_labels as CL
 from basketlens.operators import cleaning as C
+from basketlens.operators import clustering as CU
+from basketlens.operators import density as DN
 from basketlens.operators import features as FT
 from basketlens.operators import lifetime as LV
 from basketlens.operators import migration as MG
 from basketlens.operators import scaling as SC
+from basketlens.config import FEATURES
 from basketlens.plans import stages as S
 from basketlens.sources.store import TableStore, default_root
 from basketlens.sources.tables import INVOICE_COLUMNS
@@ -193,3 +196,56 @@ def holdout_by_frequency(spark: SparkSession, source: str) -> DataFrame:
 
 def holdout_decile_reliability(spark: SparkSession, source: str) -> DataFrame:
     return LV.holdout_decile_reliability(S.lifetime_holdout(spark, source))
+
+
+# --- neighbours, density and clusterings -------------------------------------
+
+def knn_distance_curve(spark: SparkSession, source: str) -> DataFrame:
+    return S.knn_curve(spark, source)
+
+
+def density_radius_knee(spark: SparkSession, source: str) -> DataFrame:
+    return S.knee(spark, source)
+
+
+def density_segments(spark: SparkSession, source: str, store: TableStore | None = None) -> DataFrame:
+    """DBSCAN labels at the knee radius, stored."""
+    labels = DN.dbscan(S.scaled(spark, source), FEATURES, S.density_eps(spark, source))
+    return _store(spark, store).write(labels, "density_labels")
+
+
+def kmeans_sweep(spark: SparkSession, source: str) -> DataFrame:
+    return S.kmeans_sweep(spark, source)[0]
+
+
+def kmeans_choose_k(spark: SparkSession, source: str) -> DataFrame:
+    return CU.choose_k(S.kmeans_sweep(spark, source)[0])
+
+
+def kmeans_segments(spark: SparkSession, source: str, store: TableStore | None = None) -> DataFrame:
+    """Labels of the best-k centroid clustering, stored."""
+    labels = CU.kmeans_segments(S.scaled(spark, source), FEATURES, S.best_k(spark, source))
+    return _store(spark, store).write(labels, "kmeans_labels")
+
+
+def mixture_bic_sweep(spark: SparkSession, source: str) -> DataFrame:
+    return S.mixture_sweep(spark, source)[0]
+
+
+def mixture_segments(spark: SparkSession, source: str, store: TableStore | None = None) -> DataFrame:
+    """Most probable component of the lowest-BIC mixture, stored."""
+    table, models = S.mixture_sweep(spark, source)
+    labels = CU.mixture_segments(S.scaled(spark, source), FEATURES, table, models)
+    return _store(spark, store).write(labels, "mixture_labels")
+
+
+def pca_projection(spark: SparkSession, source: str) -> DataFrame:
+    return CU.pca_projection(S.scaled(spark, source), FEATURES)
+
+
+def ward_segments(spark: SparkSession, source: str) -> DataFrame:
+    return CU.ward_segments(S.scaled(spark, source), FEATURES, S.best_k(spark, source))
+
+
+def spectral_segments(spark: SparkSession, source: str) -> DataFrame:
+    return CU.spectral_segments(S.scaled(spark, source), FEATURES, S.best_k(spark, source))

@@ -31,8 +31,9 @@ def materialised(spark: SparkSession, source: str, name: str, build) -> DataFram
 
 
 def forget_materialised() -> None:
-    """Drop references to materialised stages (each run then rebuilds them)."""
+    """Drop references to materialised stages and results (each run then rebuilds them)."""
     _MATERIALISED.clear()
+    _RESULTS.clear()
 
 
 def raw_lines(spark: SparkSession, source: str) -> DataFrame:
@@ -95,3 +96,60 @@ def lifetime_scores(spark: SparkSession, source: str) -> DataFrame:
     from basketlens.operators.lifetime import lifetime_value_scores as build
     return materialised(spark, source, "lifetime_scores",
                         lambda: build(lifetime_summary(spark, source)))
+
+
+_RESULTS: dict[tuple, object] = {}
+
+
+def remembered(spark: SparkSession, source: str, name: str, build):
+    """Compute a non-table result (fitted models, a chosen radius) once per session and source."""
+    key = (id(spark), spark.sparkContext.applicationId, source, name)
+    if key not in _RESULTS:
+        _RESULTS[key] = build()
+    return _RESULTS[key]
+
+
+def knn_curve(spark: SparkSession, source: str) -> DataFrame:
+    from basketlens.config import FEATURES
+    from basketlens.operators.neighbors import knn_distance_curve
+    return materialised(spark, source, "knn_curve",
+                        lambda: knn_distance_curve(scaled(spark, source), FEATURES, 5))
+
+
+def knee(spark: SparkSession, source: str) -> DataFrame:
+    from basketlens.operators.neighbors import knee_of_curve
+    return materialised(spark, source, "knee", lambda: knee_of_curve(knn_curve(spark, source)))
+
+
+def density_eps(spark: SparkSession, source: str) -> float:
+    return remembered(spark, source, "eps", lambda: float(knee(spark, source).collect()[0]["eps"]))
+
+
+def kmeans_sweep(spark: SparkSession, source: str):
+    from basketlens.config import FEATURES
+    from basketlens.operators.clustering import kmeans_sweep as build
+
+    def run():
+        table, models = build(scaled(spark, source), FEATURES)
+        return cut_lineage(table), models
+    return remembered(spark, source, "kmeans_sweep", run)
+
+
+def best_k(spark: SparkSession, source: str) -> int:
+    from basketlens.operators.clustering import choose_k
+    return remembered(spark, source, "best_k",
+                      lambda: int(choose_k(kmeans_sweep(spark, source)[0]).collect()[0]["best_k"]))
+
+
+def mixture_sweep(spark: SparkSession, source: str):
+    from basketlens.config import FEATURES
+    from basketlens.operators.clustering import mixture_bic_sweep
+
+    def run():
+        table, models = mixture_bic_sweep(scaled(spark, source), FEATURES)
+        return cut_lineage(table), models
+    return remembered(spark, source, "mixture_sweep", run)
+
+
+def forget_results() -> None:
+    _RESULTS.clear()
