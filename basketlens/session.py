@@ -43,8 +43,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Folder for checkpoints, as named by the cluster.
 
     Reads ``spark.checkpoint.dir`` (or a directory already set on the
-    context) and registers it with the context. Raises when neither is set,
-    so a job never falls back to a folder only one machine can see.
+    context) and registers it with the context. When neither is set, uses a
+    ``_checkpoints`` folder under the session's warehouse folder, which is
+    where the stage tables are stored too and so is shared by the cluster.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -53,8 +54,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; iterative jobs need a "
-                           "shared folder to checkpoint into")
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
