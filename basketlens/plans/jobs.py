@@ -9,9 +9,11 @@ whose result is a stage other jobs build on also store it (see
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketlens.operators import campaign as CP
 from basketlens.operators import churn_labels as CL
+from basketlens.operators import churn_models as CM
 from basketlens.operators import cleaning as C
 from basketlens.operators import clustering as CU
 from basketlens.operators import density as DN
@@ -143,8 +145,52 @@ def churn_class_weights(spark: SparkSession, source: str) -> DataFrame:
     return CL.churn_class_weights(S.churn_split(spark, source))
 
 
+# --- churn models ---------------------------------------------------------
+
+def churn_model_comparison(spark: SparkSession, source: str) -> DataFrame:
+    """Six churn classifiers compared on held-out customers and 5-fold cross-validation."""
+    return S.churn_comparison(spark, source)
+
+
+def churn_model_ranking(spark: SparkSession, source: str) -> DataFrame:
+    return CM.model_ranking(S.churn_comparison(spark, source))
+
+
+def churn_pairwise_tests(spark: SparkSession, source: str) -> DataFrame:
+    return CM.pairwise_tests(S.churn_predictions(spark, source))
+
+
+def churn_scores(spark: SparkSession, source: str, store: TableStore | None = None) -> DataFrame:
+    """The best model refitted on all customers; every customer's churn probability.
+
+    The score table is written to the store and the fitted model saved beside it.
+    """
+    st = _store(spark, store)
+    model, fitted, scores = S.churn_refit(spark, source)
+    if fitted is not None:
+        fitted.write().overwrite().save(st.path("churn_model"))
+    out = scores.select("customer_id", F.col("probability").alias("churn_probability"),
+                        F.lit(model).alias("model"))
+    return st.write(out, "churn_scores")
+
+
+def churn_feature_importance(spark: SparkSession, source: str) -> DataFrame:
+    """Impurity share per input of the best model if tree-based, else of the refitted forest."""
+    model, fitted, _ = S.churn_refit(spark, source)
+    if model not in CM.TREE_MODELS:
+        model, fitted, _ = S.churn_refit(spark, source, "forest")
+    rows = CM.feature_importance(fitted, model)
+    return spark.createDataFrame(rows, "feature string, importance double, model string")
+
+
+def churn_threshold_sensitivity(spark: SparkSession, source: str) -> DataFrame:
+    """Labels at the 85th, 90th and 95th recency percentiles; the six models ranked per threshold."""
+    return CM.threshold_sensitivity(S.features(spark, source))
+
+
 # --- lifetime value ---------------------------------------------------------
 
+
 def lifetime_summary(spark: SparkSession, source: str) -> DataFrame:
     return S.lifetime_summary(spark, source)
 

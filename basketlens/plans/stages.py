@@ -153,3 +153,30 @@ def mixture_sweep(spark: SparkSession, source: str):
 
 def forget_results() -> None:
     _RESULTS.clear()
+
+
+def churn_predictions(spark: SparkSession, source: str) -> DataFrame:
+    """Test-row probabilities of the six churn models (trained on the training rows)."""
+    from basketlens.operators.churn_models import test_predictions
+    return materialised(spark, source, "churn_predictions",
+                        lambda: test_predictions(features(spark, source), churn_split(spark, source)))
+
+
+def churn_comparison(spark: SparkSession, source: str) -> DataFrame:
+    from basketlens.operators.churn_models import cross_validated_auc, model_comparison
+    return materialised(spark, source, "churn_comparison", lambda: model_comparison(
+        churn_predictions(spark, source),
+        cross_validated_auc(features(spark, source), churn_split(spark, source))))
+
+
+def churn_refit(spark: SparkSession, source: str, model: str | None = None):
+    """Refit ``model`` (default: the best by test ROC-AUC) on all customers and score them all."""
+    from basketlens.operators.churn_models import best_model, fit_and_score
+
+    def run():
+        name = model or best_model(churn_comparison(spark, source))
+        rows = features(spark, source).join(
+            churn_labels(spark, source).select("customer_id", "churned"), "customer_id")
+        fit = fit_and_score(name, rows, rows)
+        return fit.model, fit.fitted, cut_lineage(fit.scores)
+    return remembered(spark, source, f"churn_refit_{model or 'best'}", run)
