@@ -39,13 +39,8 @@ class TableStore:
         Spark stages the new files and swaps the partition folders at job
         commit, so a failed load leaves the table unchanged.
         """
-        key = "spark.sql.sources.partitionOverwriteMode"
-        previous = self.spark.conf.get(key)
-        self.spark.conf.set(key, "dynamic")
-        try:
-            df.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path(name))
-        finally:
-            self.spark.conf.set(key, previous)
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partition_by).parquet(self.path(name)))
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
@@ -53,3 +48,17 @@ class TableStore:
     def write_csv(self, df: DataFrame, name: str) -> None:
         """Small result tables as one CSV file with a header, for reports."""
         df.coalesce(1).write.mode("overwrite").option("header", True).csv(self.path(name) + "_csv")
+
+
+def load_period_export(store: TableStore, export: DataFrame, name: str = "invoice_lines") -> DataFrame:
+    """Load one period's export into raw table ``name``, partitioned by period.
+
+    The export's periods replace their stored partitions (reloading a period
+    replaces it rather than adding rows); other periods are untouched and
+    repeats inside the export are kept. Returns the stored table.
+    """
+    from basketlens.sources.tables import INVOICE_COLUMNS, INVOICE_LINES_SCHEMA
+    store.replace_partitions(export.select(*INVOICE_COLUMNS), name, ("period",))
+    # The declared schema keeps period a string (no partition-type guessing).
+    return store.spark.read.schema(INVOICE_LINES_SCHEMA).parquet(store.path(name)) \
+        .select(*INVOICE_COLUMNS)
