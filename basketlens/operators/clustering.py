@@ -290,3 +290,11 @@ def spectral_segments(scaled: DataFrame, cols: Sequence[str], k: int, neighbours
     labelled = members.join(assign.select(F.col("id").alias("pid"), F.col("cluster").cast("int")
                                           .alias("label")), "pid", "left")
     return labelled.select("customer_id", F.coalesce("label", F.lit(-1)).cast("int").alias("label"))
+
+
+def mixture_labels(scaled: DataFrame, cols: Sequence[str], components: int,
+                   params: ClusteringParams = ClusteringParams(), starts: int = 1) -> DataFrame:
+    """(customer_id, label): most probable component of a fresh fit with ``components``."""
+    vec = vectors(scaled, cols)
+    model = _gmm_fit(vec, components, params, starts)[1]
+    return model.transform(vec).select("customer_id", F.col("prediction").cast("int").alias("label"))

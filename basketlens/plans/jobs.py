@@ -295,3 +295,32 @@ def ward_segments(spark: SparkSession, source: str) -> DataFrame:
 
 def spectral_segments(spark: SparkSession, source: str) -> DataFrame:
     return CU.spectral_segments(S.scaled(spark, source), FEATURES, S.best_k(spark, source))
+
+
+# --- comparing clustering methods -------------------------------------------
+
+def all_clusterings(spark: SparkSession, source: str, store: TableStore | None = None) -> DataFrame:
+    """Customer features with one label column per clustering method, stored."""
+    labels = S.method_labels(spark, source)
+    wide = (labels.groupBy("customer_id").pivot("method", list(S.METHODS))
+            .agg(F.first("label")))
+    out = S.features(spark, source).join(wide, "customer_id", "left").select(
+        "customer_id", *FEATURES, *[F.col(m).alias(f"label_{m}") for m in S.METHODS])
+    return _store(spark, store).write(out, "all_clusterings")
+
+
+def bootstrap_stability(spark: SparkSession, source: str) -> DataFrame:
+    """Mean, spread and stable flag of bootstrap agreement per method."""
+    return S.method_metrics(spark, source).select(
+        "method", "mean_ari", "std_ari", "min_ari", "max_ari", "rounds", "stable")
+
+
+def clustering_ranking(spark: SparkSession, source: str) -> DataFrame:
+    from basketlens.operators.validity import clustering_ranking as rank
+    return rank(S.method_metrics(spark, source))
+
+
+def best_clustering(spark: SparkSession, source: str) -> DataFrame:
+    from basketlens.operators.validity import best_clustering as best
+    return best(S.method_metrics(spark, source))
+

@@ -180,3 +180,69 @@ def churn_refit(spark: SparkSession, source: str, model: str | None = None):
         fit = fit_and_score(name, rows, rows)
         return fit.model, fit.fitted, cut_lineage(fit.scores)
     return remembered(spark, source, f"churn_refit_{model or 'best'}", run)
+
+
+# The clusterings compared by the method comparison jobs, in a fixed order.
+METHODS = ("kmeans", "gmm", "dbscan", "ward", "spectral")
+
+
+def method_refits(spark: SparkSession, source: str) -> dict:
+    """Per method, a function refitting it (same settings) on a subset of scaled customers."""
+    from basketlens.config import FEATURES
+    from basketlens.operators import clustering as CU
+    from basketlens.operators.density import dbscan
+    k = best_k(spark, source)
+    comps = remembered(spark, source, "mixture_components", lambda: int(
+        mixture_sweep(spark, source)[0].orderBy("bic", "components").first()["components"]))
+    eps = density_eps(spark, source)
+    return {
+        "kmeans": lambda s: CU.kmeans_segments(s, FEATURES, k),
+        "gmm": lambda s: CU.mixture_labels(s, FEATURES, comps),
+        "dbscan": lambda s: dbscan(s, FEATURES, eps).select("customer_id", "label"),
+        "ward": lambda s: CU.ward_segments(s, FEATURES, k).select("customer_id", "label"),
+        "spectral": lambda s: CU.spectral_segments(s, FEATURES, k),
+    }
+
+
+def method_labels(spark: SparkSession, source: str) -> DataFrame:
+    """(method, customer_id, label) of every clustering on all customers."""
+    from basketlens.config import FEATURES
+    from basketlens.operators import clustering as CU
+    from basketlens.operators.density import dbscan
+
+    def build():
+        pts = scaled(spark, source)
+        k = best_k(spark, source)
+        table, models = mixture_sweep(spark, source)
+        parts = {
+            "kmeans": CU.kmeans_segments(pts, FEATURES, k),
+            "gmm": CU.mixture_segments(pts, FEATURES, table, models),
+            "dbscan": dbscan(pts, FEATURES, density_eps(spark, source)),
+            "ward": CU.ward_segments(pts, FEATURES, k),
+            "spectral": CU.spectral_segments(pts, FEATURES, k),
+        }
+        out = None
+        for m in METHODS:
+            part = parts[m].select(F.lit(m).alias("method"), "customer_id",
+                                   F.col("label").cast("int"))
+            out = part if out is None else out.unionByName(part)
+        return out
+    from pyspark.sql import functions as F
+    return materialised(spark, source, "method_labels", build)
+
+
+def method_metrics(spark: SparkSession, source: str) -> DataFrame:
+    """Per method: validity indices of its labels and bootstrap agreement."""
+    from basketlens.config import FEATURES, ValidationParams
+    from basketlens.operators.stability import bootstrap_stability
+    from basketlens.operators.validity import cluster_validity
+
+    def build():
+        labels = method_labels(spark, source)
+        v = cluster_validity(scaled(spark, source), labels.withColumnRenamed("method", "labelling"),
+                             FEATURES).withColumnRenamed("labelling", "method")
+        params = ValidationParams()
+        stab = bootstrap_stability(scaled(spark, source), labels, method_refits(spark, source),
+                                   params.bootstrap_rounds, params.stable_ari, params.seed)
+        return v.join(stab, "method", "left")
+    return materialised(spark, source, "method_metrics", build)
