@@ -29,6 +29,8 @@ from basketlens.session import cut_lineage
 # Remaining (query, reference) comparisons below which the last uncertain
 # queries are compared with every reference point directly.
 BRUTE_FORCE_PAIRS = 20_000_000
+# Reference rows per bucket when the last queries are compared with all of them.
+REFS_PER_BUCKET = 200_000
 
 
 def _dist(cols: Sequence[str], left: str = "q_", right: str = "r_"):
@@ -81,6 +83,21 @@ def _expand_cells(df: DataFrame, rho: int, ndim: int, prefix: str) -> DataFrame:
     return out
 
 
+def _against_every_ref(pending: DataFrame, r_cells: DataFrame, n_refs: int) -> DataFrame:
+    """Every (pending query, reference) pair, as an equi-join on a reference bucket.
+
+    References are spread over hash buckets of about ``REFS_PER_BUCKET`` rows
+    and each pending query is copied once per bucket, so the work is split
+    across as many tasks as there are buckets. The bucket column ``_b`` is
+    kept so that nearest candidates can be taken per bucket first.
+    """
+    buckets = max(1, -(-int(n_refs) // REFS_PER_BUCKET))
+    refs = r_cells.withColumn("_b", F.pmod(F.xxhash64("rid"), F.lit(buckets)))
+    copies = pending.withColumn("_b", F.explode(F.sequence(F.lit(0).cast("long"),
+                                                           F.lit(buckets - 1).cast("long"))))
+    return copies.join(refs, "_b")
+
+
 def knn(queries: DataFrame, refs: DataFrame, k: int, cols: Sequence[str],
         qid: str = "customer_id", rid: str = "customer_id", weight: str | None = None,
         per_cell: float | None = None, dims: Sequence[str] | None = None) -> DataFrame:
@@ -113,11 +130,16 @@ def knn(queries: DataFrame, refs: DataFrame, k: int, cols: Sequence[str],
     n_pending = pending.count()
     while n_pending:
         # Few queries left (or the box would cover the grid): compare them with
-        # every reference point; the pending side is broadcast and its size
-        # was just counted.
+        # every reference point. Their number was just counted, so the
+        # comparisons are bounded.
         full = rho > span or n_pending * n_refs <= BRUTE_FORCE_PAIRS
         if full:
-            cand = r_cells.join(F.broadcast(pending), how="cross")
+            cand = _against_every_ref(pending, r_cells, n_refs).withColumn("dist", _dist(cols))
+            # Nearest k per (query, bucket) first, so no window holds a query's
+            # comparisons with every reference.
+            wb = Window.partitionBy("qid", "_b").orderBy("dist", "rid")
+            cand = (cand.withColumn("_cw", F.sum("w").over(wb.rowsBetween(Window.unboundedPreceding, 0)))
+                    .filter(F.col("_cw") - F.col("w") < k).drop("_b", "_cw", "dist"))
         else:
             cand = _expand_cells(pending, rho, len(dims), "q_").join(
                 r_cells, [F.col(f"t{i}") == F.col(f"r_c{i}") for i in range(len(dims))])
