@@ -1,6 +1,7 @@
 """Exact nearest-neighbour and radius search in feature space, as joins.
 
-Points are put on a grid over three of their dimensions. A query is joined
+Points are put on a grid over three of their dimensions, cut at quantiles of
+the reference points so that dense regions get small cells. A query is joined
 with the reference points of the grid cells within ``rho`` cells of its own
 (an equi-join on cell coordinates after expanding the query by the cell
 offsets) and keeps its nearest candidates. The result is exact when the
@@ -17,8 +18,10 @@ large) costs one candidate, not a quadratic number of pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -45,41 +48,58 @@ def choose_grid_dims(points: DataFrame, cols: Sequence[str], n: int = 3) -> list
     return ranked[:min(n, len(cols))]
 
 
-def grid_spec(refs: DataFrame, dims: Sequence[str], per_cell: float) -> DataFrame:
-    """One row: min of each grid dimension and the cell side h.
+def grid_bounds(refs: DataFrame, dims: Sequence[str], per_cell: float) -> list[list[float]]:
+    """Cell boundaries of each grid dimension: equal-frequency bins of the reference points.
 
-    h is chosen so that an average occupied cell holds about ``per_cell``
-    reference points.
+    About (n / per_cell) ** (1 / len(dims)) bins per dimension, cut at
+    approximate quantiles, so a cell holds at most about one bin's share of
+    the points along every dimension however dense the region (one repeated
+    value aside). Boundaries run from -inf to +inf, so every point, reference
+    or query, falls in a cell.
     """
-    aggs = [F.min(d).alias(f"_min_{d}") for d in dims] + [F.max(d).alias(f"_max_{d}") for d in dims]
-    spec = refs.agg(F.count(F.lit(1)).alias("_n"), *aggs)
-    vol = None
-    for d in dims:
-        span = F.greatest(F.col(f"_max_{d}") - F.col(f"_min_{d}"), F.lit(1e-9))
-        vol = span if vol is None else vol * span
-    h = F.pow(vol * F.lit(float(per_cell)) / F.greatest(F.col("_n"), F.lit(1)),
-              F.lit(1.0 / len(dims)))
-    out = spec.withColumn("_h", F.greatest(h, F.lit(1e-9)))
-    for d in dims:
-        out = out.withColumn(f"_span_{d}", F.floor((F.col(f"_max_{d}") - F.col(f"_min_{d}"))
-                                                   / F.col("_h")).cast("long"))
+    dims = list(dims)
+    n = refs.count()
+    bins = max(1, int(round((max(n, 1) / float(per_cell)) ** (1.0 / len(dims)))))
+    probs = [i / bins for i in range(1, bins)]
+    cuts = (refs.select(*[F.col(d).cast("double").alias(d) for d in dims])
+            .approxQuantile(dims, probs, 0.25 / bins) if probs and n else [[] for _ in dims])
+    out = []
+    for vals in cuts:
+        inner = sorted({float(v) for v in vals if v is not None and math.isfinite(v)})
+        out.append([float("-inf"), *inner, float("inf")])
     return out
 
 
-def _with_cells(df: DataFrame, spec: DataFrame, dims: Sequence[str], prefix: str) -> DataFrame:
-    out = with_row(df, spec)
-    for i, d in enumerate(dims):
-        out = out.withColumn(f"{prefix}c{i}", F.floor((F.col(f"{prefix}{d}") - F.col(f"_min_{d}"))
-                                                      / F.col("_h")).cast("long"))
-    return out
-
-
-def _expand_cells(df: DataFrame, rho: int, ndim: int, prefix: str) -> DataFrame:
-    """One row per cell within ``rho`` cells of the row's own cell: target cells t0..t{ndim-1}."""
+def _with_cells(df: DataFrame, bounds: Sequence[Sequence[float]], dims: Sequence[str],
+                prefix: str) -> DataFrame:
+    """Add the cell index ``{prefix}c{i}`` of every grid dimension (binary search on its bounds)."""
+    split = [(i, d) for i, d in enumerate(dims) if len(bounds[i]) >= 3]
+    out = df
+    if split:
+        out = Bucketizer(splitsArray=[list(bounds[i]) for i, _ in split],
+                         inputCols=[f"{prefix}{d}" for _, d in split],
+                         outputCols=[f"_cell{i}" for i, _ in split],
+                         handleInvalid="keep").transform(out)
+    for i, _ in enumerate(dims):
+        cell = F.col(f"_cell{i}") if len(bounds[i]) >= 3 else F.lit(0)
+        out = out.withColumn(f"{prefix}c{i}", cell.cast("long"))
+    return out.drop(*[f"_cell{i}" for i, _ in split])
+
+
+def _expand_cells(df: DataFrame, rho: int, ndim: int, prefix: str,
+                  last: Sequence[int] | None = None) -> DataFrame:
+    """One row per cell within ``rho`` cells of the row's own cell: target cells t0..t{ndim-1}.
+
+    With ``last`` (the highest cell index of each dimension) the box is cut
+    to the grid, so no empty cells outside it are generated.
+    """
     out = df
     for i in range(ndim):
-        out = out.withColumn(f"t{i}", F.explode(F.sequence(F.col(f"{prefix}c{i}") - rho,
-                                                           F.col(f"{prefix}c{i}") + rho)))
+        lo = F.col(f"{prefix}c{i}") - rho
+        hi = F.col(f"{prefix}c{i}") + rho
+        if last is not None:
+            lo, hi = F.greatest(lo, F.lit(0).cast("long")), F.least(hi, F.lit(int(last[i])).cast("long"))
+        out = out.withColumn(f"t{i}", F.explode(F.sequence(lo, hi)))
     return out
 
 
@@ -115,14 +135,13 @@ def knn(queries: DataFrame, refs: DataFrame, k: int, cols: Sequence[str],
     r = refs.select(F.col(rid).alias("rid"), *[F.col(c).cast("double").alias(f"r_{c}") for c in cols],
                     (F.col(weight) if weight else F.lit(1)).cast("long").alias("w"))
     dims = list(dims or choose_grid_dims(refs, cols))
-    spec = grid_spec(refs.select(*dims), dims, per_cell or max(8.0, 4.0 * k))
-    spec = cut_lineage(spec)
-    r_cells = cut_lineage(_with_cells(r, spec, dims, "r_").select(
+    bounds = grid_bounds(refs, dims, per_cell or max(8.0, 4.0 * k))
+    last = [len(b) - 2 for b in bounds]
+    r_cells = cut_lineage(_with_cells(r, bounds, dims, "r_").select(
         "rid", "w", *[f"r_{c}" for c in cols], *[f"r_c{i}" for i in range(len(dims))]))
-    pending = cut_lineage(_with_cells(q, spec, dims, "q_").select(
+    pending = cut_lineage(_with_cells(q, bounds, dims, "q_").select(
         "qid", *[f"q_{c}" for c in cols], *[f"q_c{i}" for i in range(len(dims))]))
-    spec_row = spec.collect()[0]
-    span = max(int(spec_row[f"_span_{d}"] or 0) for d in dims)
+    span = max(last)
     total_w = r.agg(F.sum("w")).collect()[0][0] or 0
     n_refs = r.count()
     done = []
@@ -141,7 +160,7 @@ def knn(queries: DataFrame, refs: DataFrame, k: int, cols: Sequence[str],
             cand = (cand.withColumn("_cw", F.sum("w").over(wb.rowsBetween(Window.unboundedPreceding, 0)))
                     .filter(F.col("_cw") - F.col("w") < k).drop("_b", "_cw", "dist"))
         else:
-            cand = _expand_cells(pending, rho, len(dims), "q_").join(
+            cand = _expand_cells(pending, rho, len(dims), "q_", last).join(
                 r_cells, [F.col(f"t{i}") == F.col(f"r_c{i}") for i in range(len(dims))])
         cand = cand.withColumn("dist", _dist(cols))
         w = Window.partitionBy("qid").orderBy("dist", "rid")
@@ -149,8 +168,12 @@ def knn(queries: DataFrame, refs: DataFrame, k: int, cols: Sequence[str],
                   .filter(F.col("cum_w") - F.col("w") < k))
         margin = None
         for i, d in enumerate(dims):
-            lo = (F.col(f"q_c{i}") - rho) * spec_row["_h"] + spec_row[f"_min_{d}"]
-            hi = (F.col(f"q_c{i}") + rho + 1) * spec_row["_h"] + spec_row[f"_min_{d}"]
+            # Faces of the searched box: the lower bound of cell c - rho and the
+            # upper bound of cell c + rho (infinite past the grid's edge).
+            edges = F.array(*[F.lit(float(v)) for v in bounds[i]])
+            lo = F.element_at(edges, (F.greatest(F.col(f"q_c{i}") - rho, F.lit(0)) + 1).cast("int"))
+            hi = F.element_at(edges, (F.least(F.col(f"q_c{i}") + rho + 1, F.lit(last[i] + 1))
+                                      + 1).cast("int"))
             m = F.least(F.col(f"q_{d}") - lo, hi - F.col(f"q_{d}"))
             margin = m if margin is None else F.least(margin, m)
         ranked = cut_lineage(ranked.select("qid", "rid", "dist", "w", "cum_w"))

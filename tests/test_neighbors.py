@@ -62,3 +62,21 @@ def test_kth_neighbour_distance_counts_repeats(spark):
     for q in rows:
         d = sorted(math.dist(q[1:], r[1:]) for r in rows)
         assert got[q[0]] == pytest.approx(d[4], abs=1e-9), q[0]
+
+
+def test_knn_queries_outside_reference_range(spark, monkeypatch):
+    monkeypatch.setattr(N, "BRUTE_FORCE_PAIRS", 0)
+    rng = random.Random(11)
+    # A dense blob of references beside sparse ones; queries lie partly beyond them.
+    refs = [(i, *[round(rng.gauss(0, 0.01), 4) for _ in COLS]) for i in range(1, 201)]
+    refs += [(i, *[round(rng.uniform(-3, 3), 3) for _ in COLS]) for i in range(201, 261)]
+    queries = [(1000 + i, *[round(rng.uniform(-6, 6), 3) for _ in COLS]) for i in range(40)]
+    schema = "customer_id long, a double, b double, c double, d double"
+    got = N.knn(spark.createDataFrame(queries, schema), spark.createDataFrame(refs, schema),
+                4, COLS).collect()
+    by_q = {}
+    for r in got:
+        by_q.setdefault(r["qid"], []).append((r["dist"], r["rid"]))
+    for q in queries:
+        expect = [rid for _, rid in sorted((math.dist(q[1:], r[1:]), r[0]) for r in refs)[:4]]
+        assert [rid for _, rid in sorted(by_q[q[0]])] == expect, q[0]
