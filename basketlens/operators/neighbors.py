@@ -34,6 +34,9 @@ from basketlens.session import cut_lineage
 BRUTE_FORCE_PAIRS = 20_000_000
 # Reference rows per bucket when the last queries are compared with all of them.
 REFS_PER_BUCKET = 200_000
+# Query copies (queries x buckets, a counted number) up to which the copies
+# are broadcast to the reference partitions instead of shuffled.
+BROADCAST_COPIES = 200_000
 
 
 def _dist(cols: Sequence[str], left: str = "q_", right: str = "r_"):
@@ -103,19 +106,24 @@ def _expand_cells(df: DataFrame, rho: int, ndim: int, prefix: str,
     return out
 
 
-def _against_every_ref(pending: DataFrame, r_cells: DataFrame, n_refs: int) -> DataFrame:
+def _against_every_ref(pending: DataFrame, r_cells: DataFrame, n_refs: int,
+                       n_pending: int) -> tuple[DataFrame, int]:
     """Every (pending query, reference) pair, as an equi-join on a reference bucket.
 
     References are spread over hash buckets of about ``REFS_PER_BUCKET`` rows
-    and each pending query is copied once per bucket, so the work is split
-    across as many tasks as there are buckets. The bucket column ``_b`` is
-    kept so that nearest candidates can be taken per bucket first.
+    and each pending query is copied once per bucket. Few copies are
+    broadcast, so the references stay where they are; many are shuffled with
+    the references by bucket. The bucket column ``_b`` is kept so that nearest
+    candidates can be taken per bucket first. Returns the pairs and the
+    number of buckets.
     """
     buckets = max(1, -(-int(n_refs) // REFS_PER_BUCKET))
     refs = r_cells.withColumn("_b", F.pmod(F.xxhash64("rid"), F.lit(buckets)))
     copies = pending.withColumn("_b", F.explode(F.sequence(F.lit(0).cast("long"),
                                                            F.lit(buckets - 1).cast("long"))))
-    return copies.join(refs, "_b")
+    if int(n_pending) * buckets <= BROADCAST_COPIES:
+        copies = F.broadcast(copies)
+    return copies.join(refs, "_b"), buckets
 
 
 def knn(queries: DataFrame, refs: DataFrame, k: int, cols: Sequence[str],
@@ -153,12 +161,15 @@ def knn(queries: DataFrame, refs: DataFrame, k: int, cols: Sequence[str],
         # comparisons are bounded.
         full = rho > span or n_pending * n_refs <= BRUTE_FORCE_PAIRS
         if full:
-            cand = _against_every_ref(pending, r_cells, n_refs).withColumn("dist", _dist(cols))
-            # Nearest k per (query, bucket) first, so no window holds a query's
-            # comparisons with every reference.
-            wb = Window.partitionBy("qid", "_b").orderBy("dist", "rid")
-            cand = (cand.withColumn("_cw", F.sum("w").over(wb.rowsBetween(Window.unboundedPreceding, 0)))
-                    .filter(F.col("_cw") - F.col("w") < k).drop("_b", "_cw", "dist"))
+            cand, buckets = _against_every_ref(pending, r_cells, n_refs, n_pending)
+            if buckets > 1:
+                # Nearest k per (query, bucket) first, so no window holds a
+                # query's comparisons with every reference.
+                wb = Window.partitionBy("qid", "_b").orderBy("dist", "rid")
+                cand = (cand.withColumn("dist", _dist(cols))
+                        .withColumn("_cw", F.sum("w").over(wb.rowsBetween(Window.unboundedPreceding, 0)))
+                        .filter(F.col("_cw") - F.col("w") < k).drop("_cw", "dist"))
+            cand = cand.drop("_b")
         else:
             cand = _expand_cells(pending, rho, len(dims), "q_", last).join(
                 r_cells, [F.col(f"t{i}") == F.col(f"r_c{i}") for i in range(len(dims))])

@@ -36,12 +36,15 @@ def _brute(rows, k):
     return out
 
 
-@pytest.mark.parametrize("pairs,per_bucket", [(0, 200_000), (10**12, 37)])
-def test_knn_matches_brute_force(spark, monkeypatch, pairs, per_bucket):
+@pytest.mark.parametrize("pairs,per_bucket,copies", [(0, 200_000, 200_000), (10**12, 37, 200_000),
+                                                     (10**12, 37, 0)])
+def test_knn_matches_brute_force(spark, monkeypatch, pairs, per_bucket, copies):
     # pairs=0 searches the grid round by round; a huge bound compares every
-    # query with every reference over several buckets.
+    # query with every reference over several buckets, with the query copies
+    # broadcast or (copies=0) shuffled.
     monkeypatch.setattr(N, "BRUTE_FORCE_PAIRS", pairs)
     monkeypatch.setattr(N, "REFS_PER_BUCKET", per_bucket)
+    monkeypatch.setattr(N, "BROADCAST_COPIES", copies)
     rows = _points()
     df = spark.createDataFrame(rows, "customer_id long, a double, b double, c double, d double")
     k = 6
