@@ -7,9 +7,9 @@ point and joins the cluster of its nearest core neighbour; the rest is
 noise (-1).
 
 Plan: identical vectors are collapsed to weighted points; the eps-pairs come
-from one grid equi-join (cells of side eps); components come from iterated
-min-label propagation with pointer jumping, checkpointed every round so the
-lineage stays short and a lost executor recomputes one round at most.
+from one grid equi-join (cells of side eps); components come from
+large-star / small-star rounds, checkpointed every round so the lineage
+stays short and a lost executor recomputes one round at most.
 """
 
 from __future__ import annotations
@@ -24,32 +24,39 @@ from basketlens.operators.neighbors import distinct_points, radius_pairs
 from basketlens.session import cut_lineage
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Component label (smallest vertex id) of every vertex; edges (src, dst) undirected.
 
-    Each round a vertex takes the smallest label among itself and its
-    neighbours, then jumps to its label's label. Converges in O(log diameter)
-    rounds on paths.
+    The large-star / small-star rounds of Kiveris et al. (2014, "Connected
+    Components in MapReduce and Beyond"): edges are kept once as (u, v) with
+    u > v. Large star links every neighbour larger than a vertex to the
+    smallest of the vertex and its neighbours; small star links a vertex and
+    its smaller neighbours to the smallest of them. Each round is one grouped
+    aggregate and one join, and the rounds stop when the edge set no longer
+    changes, in O(log^2 n) rounds whatever the diameter. The fixed point is a
+    star per component around its smallest vertex.
     """
-    e = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"),
-                                                             F.col("src").alias("dst")))
-    e = cut_lineage(e.filter(F.col("src") != F.col("dst")).distinct())
-    labels = cut_lineage(vertices.select(F.col("id"), F.col("id").alias("label")))
-    for _ in range(max_rounds):
-        pulled = (e.join(labels.withColumnRenamed("id", "src"), "src")
-                  .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("nb")))
-        step = (labels.join(pulled, "id", "left")
-                .select("id", F.least("label", F.coalesce("nb", "label")).alias("label")))
-        jumped = (step.join(step.select(F.col("id").alias("label"), F.col("label").alias("l2")),
-                            "label", "left")
-                  .select("id", F.least("label", F.coalesce("l2", "label")).alias("label")))
-        jumped = cut_lineage(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "id")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
+    e = edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
+    e = cut_lineage(e.filter(F.col("u") != F.col("v")).distinct())
+    while True:
+        both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = (both.filter(F.col("v") > F.col("u")).join(low, "u")
+                 .select(F.col("v").alias("u"), F.col("m").alias("v")))
+        large = cut_lineage(large.filter(F.col("u") != F.col("v")).distinct())
+        # Stored edges (u, v) have v < u: v runs over the smaller neighbours of u.
+        low = large.groupBy("u").agg(F.min("v").alias("m"))
+        linked = (large.join(low, "u").select(F.col("v").alias("a"), "m")
+                  .unionByName(low.select(F.col("u").alias("a"), "m")))
+        small = linked.select(F.greatest("a", "m").alias("u"), F.least("a", "m").alias("v"))
+        small = cut_lineage(small.filter(F.col("u") != F.col("v")).distinct())
+        changed = (e.subtract(small).limit(1).count() + small.subtract(e).limit(1).count()) > 0
+        e = small
         if not changed:
             break
-    return labels
+    labels = e.groupBy("u").agg(F.min("v").alias("label")).withColumnRenamed("u", "id")
+    return (vertices.select("id").join(labels, "id", "left")
+            .select("id", F.coalesce("label", "id").alias("label")))
 
 
 def dbscan(points: DataFrame, cols: Sequence[str], eps: float, min_points: int = 5,
