@@ -142,8 +142,11 @@ def knn(queries: DataFrame, refs: DataFrame, k: int, cols: Sequence[str],
     q = queries.select(F.col(qid).alias("qid"), *[F.col(c).cast("double").alias(f"q_{c}") for c in cols])
     r = refs.select(F.col(rid).alias("rid"), *[F.col(c).cast("double").alias(f"r_{c}") for c in cols],
                     (F.col(weight) if weight else F.lit(1)).cast("long").alias("w"))
-    dims = list(dims or choose_grid_dims(refs, cols))
-    bounds = grid_bounds(refs, dims, per_cell or max(8.0, 4.0 * k))
+    # The references are read several times below (spread, bounds, counts).
+    r = cut_lineage(r)
+    plain = r.select(*[F.col(f"r_{c}").alias(c) for c in cols])
+    dims = list(dims or choose_grid_dims(plain, cols))
+    bounds = grid_bounds(plain, dims, per_cell or max(8.0, 4.0 * k))
     last = [len(b) - 2 for b in bounds]
     r_cells = cut_lineage(_with_cells(r, bounds, dims, "r_").select(
         "rid", "w", *[f"r_{c}" for c in cols], *[f"r_c{i}" for i in range(len(dims))]))
