@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import unicodedata
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 
 from basketlens.llm.tables import read_table, tokenizer_file
 
-KNOWN_WORDS = 400_000
-"""Words that a worker keeps encoded; beyond that it starts afresh, with the same results."""
+KNOWN_WORDS = 800_000
+"""Encoded words a worker keeps; beyond that it keeps the half it met first, which are mostly the frequent ones."""
 
 _WORD = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\p{White_Space}\p{L}\p{N}]+"
 
@@ -123,7 +124,7 @@ class Bpe:
 
     def _encoded(self, run: list[list[str]]) -> Iterator[bytes]:
         if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
+            self.known = dict(islice(self.known.items(), KNOWN_WORDS // 2))
         self.known.update({name: np.array(i, "<u4").tobytes() for name, i in self.special.items()})
         new = list(set().union(*run).difference(self.known))
         if new:

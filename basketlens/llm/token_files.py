@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,8 @@ from pyspark.sql import functions as F
 from basketlens.llm.tables import pieces, read_table, tokenizer_file
 from basketlens.session import checkpoint_dir
 
-KNOWN_WORDS = 300_000
-"""Words that a worker keeps encoded; beyond that it starts afresh, with the same results."""
+KNOWN_WORDS = 800_000
+"""Encoded words a worker keeps; beyond that it keeps the half it met first, which are mostly the frequent ones."""
 
 
 class WordEncoder:
@@ -38,6 +39,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.mark_id, self.mark = next((i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special)
         self.known: dict[str, bytes] = {}
         self.spaced = regex.compile(r"\P{White_Space}+")
         self.odd = regex.compile(r"[\x1c-\x1f]")  # str.split() takes these for white space
@@ -45,14 +47,22 @@ class WordEncoder:
     def encode(self, text: str) -> bytes:
         words = self.spaced.findall(text) if self.odd.search(text) else text.split()
         if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
+            self.known = dict(islice(self.known.items(), KNOWN_WORDS // 2))
         new = list(set(words).difference(self.known))
-        for at in range(0, len(new), 10_000):
-            some = new[at : at + 10_000]
-            for word, coded in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[word] = np.array(coded.ids, "<i4").tobytes()
+        for at in range(0, len(new), 20_000):
+            self._learn(new[at : at + 20_000])
         return b"".join(map(self.known.__getitem__, words))
 
+    def _learn(self, words: list[str]) -> None:
+        """Encodes many words in one call, parted by a special token that none of them holds."""
+        ids = lambda text: np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<i4")
+        plain = [w for w in words if self.mark not in w]
+        coded = ids(self.mark.join(["", *plain, ""]))
+        marks = np.flatnonzero(coded == self.mark_id).tolist()
+        coded = coded.tobytes()
+        self.known.update((w, coded[4 * a + 4 : 4 * b]) for w, a, b in zip(plain, marks, marks[1:]))
+        self.known.update((w, ids(w).tobytes()) for w in words if self.mark in w)
+
 
 _encoders: dict[int, WordEncoder] = {}
 
