@@ -46,6 +46,14 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0][:n], _powers[1][:n]
 
 
+def running_sums(values: np.ndarray) -> np.ndarray:
+    """Polynomial sums of 64-bit values, from which `spans` hashes any run of them."""
+    powers, _ = _power_tables(len(values) + 1)
+    out = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers[:-1], out=out[1:])
+    return out
+
+
 @dataclass
 class Flat:
     """Bytes of several texts in one buffer; text i fills data[bounds[i]:bounds[i + 1]]."""
@@ -55,10 +63,7 @@ class Flat:
 
     def sums(self, keep_case: bool = False) -> np.ndarray:
         """Running polynomial sums from which `spans` hashes any part of the buffer."""
-        powers, _ = _power_tables(len(self.data) + 1)
-        out = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum((_VALUES if keep_case else _FOLDED)[self.data] * powers[:-1], out=out[1:])
-        return out
+        return running_sums((_VALUES if keep_case else _FOLDED)[self.data])
 
 
 def spans(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
