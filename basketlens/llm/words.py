@@ -15,6 +15,8 @@ import pyarrow as pa
 
 SPACES = np.zeros(256, bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
+PUNCTUATION = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)])
+"""White space and every other ASCII character that is neither letter nor digit."""
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -99,10 +101,13 @@ def slices(texts: pa.Array, limit: int = 1 << 20) -> Iterator[tuple[int, pa.Arra
         at = stop
 
 
-def word_spans(flat: Flat) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and how many words each text has."""
+def word_spans(flat: Flat, breaks: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and how many words each text has.
+
+    `breaks` marks the bytes that no word holds.
+    """
     data, bounds = flat.data, flat.bounds
-    inside = ~SPACES[data]
+    inside = ~breaks[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
@@ -114,8 +119,8 @@ def word_spans(flat: Flat) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return start, end, np.diff(np.searchsorted(start, bounds))
 
 
-def word_hashes(texts: pa.Array, keep_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, breaks: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word in order, and how many words each text has."""
     flat = flatten(texts)
-    start, end, counts = word_spans(flat)
-    return spans(flat.sums(keep_case), start, end), counts
+    start, end, counts = word_spans(flat, breaks)
+    return spans(flat.sums(), start, end), counts
