@@ -10,61 +10,109 @@ place in the whole stream needs only the sums of the parts.
 
 from __future__ import annotations
 
+import json
 import os
+import string
 import uuid
 import zlib
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketlens.llm.tables import pieces, read_table, tokenizer_file
+from basketlens.llm.words import flatten, slices
 from basketlens.session import checkpoint_dir
 
-KNOWN_WORDS = 800_000
+KNOWN_WORDS = 600_000
 """Encoded words a worker keeps; beyond that it keeps the half it met first, which are mostly the frequent ones."""
 
+SIGNS = "".join(c for c in string.punctuation if c != "'")
+"""Signs that form a unit of their own behind letters; an apostrophe may not."""
+
 
 class WordEncoder:
-    """A public tokenizer whose words never span white space, asked once per distinct word."""
+    """A public tokenizer that marks word ends and never joins words across white space.
+
+    The library is asked once per distinct word, many words in a call. Letters
+    alone are one unit to such a tokenizer, and so are the signs behind them,
+    which lets "word" serve "Word," too.
+    """
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.mark_id, self.mark = next((i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special)
-        self.known: dict[str, bytes] = {}
+        self.units = Tokenizer.from_str(self.tokenizer.to_str())  # for words of letters: no need to look for units in them
+        self.units.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        suffix = json.loads(definition)["model"]["end_of_word_suffix"]
+        self.ends = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
+        self.ends[[i for name, i in self.tokenizer.get_vocab().items() if name.endswith(suffix)]] = True
+        self.known: dict[str, bytes] = {"": b""}
         self.spaced = regex.compile(r"\P{White_Space}+")
-        self.odd = regex.compile(r"[\x1c-\x1f]")  # str.split() takes these for white space
 
-    def encode(self, text: str) -> bytes:
-        words = self.spaced.findall(text) if self.odd.search(text) else text.split()
+    @staticmethod
+    def _ids(tokenizer, text: str) -> np.ndarray:
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<i4")
+
+    def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Words of all texts, empty ones among them, and where each text's words begin and end."""
+        data = flatten(texts).data
+        if ((data >= 0x1C) & (data <= 0x1F)).any():  # signs that Arrow takes for white space
+            words = [self.spaced.findall(t or "") for t in texts.to_pylist()]
+            return pa.array([w for some in words for w in some], pa.string()), np.cumsum([0, *map(len, words)])
+        split = pc.utf8_split_whitespace(texts.fill_null(""))
+        return split.values, split.offsets.to_numpy()
+
+    def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts, each with `end` behind them, and the number of each text's ids."""
         if len(self.known) > KNOWN_WORDS:
             self.known = dict(islice(self.known.items(), KNOWN_WORDS // 2))
-        new = list(set(words).difference(self.known))
-        for at in range(0, len(new), 20_000):
-            self._learn(new[at : at + 20_000])
-        return b"".join(map(self.known.__getitem__, words))
-
-    def _learn(self, words: list[str]) -> None:
-        """Encodes many words in one call, parted by a special token that none of them holds."""
-        ids = lambda text: np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<i4")
-        plain = [w for w in words if self.mark not in w]
-        coded = ids(self.mark.join(["", *plain, ""]))
-        marks = np.flatnonzero(coded == self.mark_id).tolist()
-        coded = coded.tobytes()
-        self.known.update((w, coded[4 * a + 4 : 4 * b]) for w, a, b in zip(plain, marks, marks[1:]))
-        self.known.update((w, ids(w).tobytes()) for w in words if self.mark in w)
-
-
-_encoders: dict[int, WordEncoder] = {}
+        words, bounds = self._words(texts)
+        coded = words.dictionary_encode()
+        distinct, place = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
+        self._learn({w for w in distinct if w not in self.known})
+        raw = [self.known[w] for w in distinct]
+        length = np.array([len(r) // 4 for r in raw], np.int64)
+        begin = np.cumsum(length) - length
+        length = length[place]
+        stops = np.r_[0, np.cumsum(length)]
+        ids = np.frombuffer(b"".join(raw), "<i4")[np.arange(stops[-1]) + np.repeat(begin[place] - stops[:-1], length)]
+        return np.insert(ids, stops[bounds[1:]], end), np.diff(stops[bounds]) + 1
+
+    def _learn(self, words: set[str]) -> None:
+        split, units = [], set()
+        for word in words:
+            low = word.lower() if word.isascii() else word
+            letters = low.rstrip(SIGNS)
+            if letters.isalpha():
+                signs = low[len(letters) :]
+                units |= {letters, signs} if signs else {letters}
+                split.append((word, letters, signs))
+            else:
+                self.known[word] = self._ids(self.tokenizer, word).tobytes()
+        new = list(units.difference(self.known))
+        for at in range(0, len(new), 50_000):
+            some = new[at : at + 50_000]
+            ids = self._ids(self.units, " ".join(some))
+            stops = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
+            raw = ids.tobytes()
+            self.known.update(zip(some, (raw[a:b] for a, b in zip([0, *stops], stops)), strict=True))
+        known = self.known
+        for word, letters, signs in split:
+            known[word] = known[letters] + known[signs] if signs else known[letters]
+
+
+_encoders: dict[str, WordEncoder] = {}
 
 
 def write_token_files(docs: DataFrame, key: str, text: str, tokenizer: str, path: str, end_id: int,
@@ -78,20 +126,16 @@ def write_token_files(docs: DataFrame, key: str, text: str, tokenizer: str, path
     """
     with open(tokenizer, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
-    end = np.array(end_id, "<i4").tobytes()
-
     def encode(batches):
-        encoder = _encoders.setdefault(hash(definition.value), WordEncoder(definition.value))
+        encoder = _encoders.get(definition.value) or _encoders.setdefault(definition.value, WordEncoder(definition.value))
         part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                some = batch.slice(at, 500)
-                rows = [encoder.encode(t or "") + end for t in some.column("text").to_pylist()]
-                counts = np.array([len(r) // 4 for r in rows])
+            for at, run in slices(batch.column("text"), 2 << 20):
+                values, counts = encoder.encode(run, end_id)
                 stops = np.cumsum(counts)
-                ids = pa.ListArray.from_arrays(np.r_[0, stops].astype(np.int32), np.frombuffer(b"".join(rows), "<i4"))
+                ids = pa.ListArray.from_arrays(np.r_[0, stops].astype(np.int32), values)
                 yield pa.RecordBatch.from_arrays(
-                    [some.column("key"), ids, pa.array(counts), pa.array(np.full(len(rows), part)), pa.array(start + stops - counts)],
+                    [batch.column("key").slice(at, len(run)), ids, pa.array(counts), pa.array(np.full(len(run), part)), pa.array(start + stops - counts)],
                     ["key", "ids", "n_ids", "part", "part_start"])
                 start += int(stops[-1])
 
