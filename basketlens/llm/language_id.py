@@ -127,7 +127,11 @@ def learn_parser(labelled: DataFrame, text: str, language: str, key: str, texts:
     language are left out.
     """
     known = labelled.filter(F.col(text).isNotNull() & F.col(language).isNotNull())
-    some = Window.partitionBy("language").orderBy(F.xxhash64("key"), "key")
+    # Four times the wanted share by hash, so that no task gets more than a few times the sample.
+    share = {r[language]: 4 * texts / r["n"] for r in known.groupBy(language).agg(F.count("*").alias("n")).collect()}
+    few = F.create_map(*[F.lit(x) for pair in share.items() for x in pair])[F.col(language)] if share else F.lit(1.0)
+    known = known.filter(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < few * (1 << 30))
+    some = Window.partitionBy("language").orderBy(F.pmod(F.xxhash64("key"), F.lit(1 << 30)), "key")
     sample = (known.select(F.col(language).alias("language"), F.col(key).alias("key"), F.col(text).alias("text"))
               .withColumn("rank", F.row_number().over(some)).filter(F.col("rank") <= texts))
     words = (sample.select("language", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1)).alias("word"))
