@@ -64,7 +64,7 @@ def _distinct(block: pa.Table, order: int) -> list[tuple[np.ndarray, np.ndarray]
     """Sorted distinct n-grams of a block with their training counts, for 1..order words."""
     seen: list[list[tuple[np.ndarray, np.ndarray]]] = [[] for _ in range(order)]
     text, train = block["text"].combine_chunks(), block["train"].to_numpy().astype(np.uint64)
-    for at, run in slices(text, 4 << 20):
+    for at, run in slices(text, 2 << 20):
         grams, whole, slots = _sequences(run, order)
         learn = np.repeat(train[at : at + len(run)], slots)
         for n in range(order):
@@ -94,6 +94,15 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[first], np.add.reduceat(counts[order], first) if len(keys) else counts
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Equal byte places together, which shuffles compress well."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.uint64)[:, 0]
+
+
 def _range_cuts(keys: np.ndarray, ranges: int) -> np.ndarray:
     """Where each of `ranges` equal ranges of hashes begins and ends in sorted keys."""
     edges = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
@@ -105,7 +114,7 @@ def _asking(order: int, ranges: int):
         name, rows = block["block"][0].as_py(), []
         for n, (keys, counts) in enumerate(_distinct(block, order)):
             cuts = _range_cuts(keys, ranges)
-            rows += [(name, n, r, keys[a:b].tobytes(), counts[a:b].tobytes()) for r, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+            rows += [(name, n, r, _packed(np.diff(keys[a:b], prepend=np.uint64(0))), _packed(counts[a:b])) for r, (a, b) in enumerate(zip(cuts, cuts[1:]))]
         return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary()))],
                         names=["block", "gram", "range", "keys", "counts"])
     return ask
@@ -113,11 +122,11 @@ def _asking(order: int, ranges: int):
 
 def _tell(asked: pa.Table) -> pa.Table:
     """Adds up what all blocks asked of one range and answers each in its own order."""
-    keys = [np.frombuffer(k, np.uint64) for k in asked["keys"].to_pylist()]
+    keys = [np.cumsum(_unpacked(k), dtype=np.uint64) for k in asked["keys"].to_pylist()]
     flat = np.concatenate(keys)
-    counts = np.concatenate([np.frombuffer(c, np.uint64) for c in asked["counts"].to_pylist()])
+    counts = np.concatenate([_unpacked(c) for c in asked["counts"].to_pylist()])
     distinct, totals = _summed(flat, counts)
-    answers = [totals[np.searchsorted(distinct, k)].tobytes() for k in keys]
+    answers = [_packed(totals[np.searchsorted(distinct, k)]) for k in keys]
     n = len(keys)
     figures = [int(totals.sum()), int((totals > 0).sum()), int((totals == 1).sum()), int((totals == 2).sum())]
     return pa.table([asked["block"], asked["gram"], asked["range"], pa.array(answers, pa.binary()),
@@ -131,12 +140,12 @@ def _traversal(order: int, prior: float):
             return pa.table([[]] * 6, schema=_scored_schema())
         rank = np.lexsort((told["range"].to_numpy(), told["gram"].to_numpy()))
         gram, answers = told["gram"].to_numpy(), told["counts"].to_pylist()
-        known = [np.frombuffer(b"".join(answers[i] for i in rank if gram[i] == n), np.uint64) for n in range(order)]
+        known = [np.concatenate([_unpacked(answers[i]) for i in rank if gram[i] == n]) for n in range(order)]
         tokens, types, once, twice = (int(told[c].to_numpy()[gram == 0].sum()) for c in ("tokens", "types", "once", "twice"))
         given_up = once / (once + 2 * twice) if twice else 0.5
         keys = [k for k, _ in _distinct(block, order)]
         out = []
-        for _, run in slices(block["text"].combine_chunks(), 4 << 20):
+        for _, run in slices(block["text"].combine_chunks(), 2 << 20):
             grams, whole, slots = _sequences(run, order)
             count = [np.zeros(len(grams[0]), np.uint64) for _ in range(order)]
             for n in range(order):
@@ -161,7 +170,7 @@ def _scored_schema() -> pa.Schema:
 
 
 def score_texts(docs: DataFrame, key: str, text: str, train: Column, order: int = 2, prior: float = 8.0,
-                block_bytes: int = 12 << 20, range_bytes: int = 24 << 20) -> DataFrame:
+                block_bytes: int = 9 << 20, range_bytes: int = 18 << 20) -> DataFrame:
     """Log10 probability of every text under the model of the texts where `train` holds.
 
     Returns one row per row of `docs`: `id` (the key), `n_tokens` (words and
