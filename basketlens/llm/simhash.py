@@ -224,8 +224,7 @@ def fingerprint_links(prints: DataFrame, distance: int) -> DataFrame:
     """
     plan = plan_lookups(*_bit_shares(prints), distance)
     found = prints.select("fingerprint").mapInArrow(_lookups(plan), "part byte, value long, fingerprint long, own boolean")
-    spark = prints.sparkSession
-    return (found.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "part", "value").sortWithinPartitions("part", "value")
+    return (found.repartition("part", "value").sortWithinPartitions("part", "value")
             .mapInArrow(_linked(distance), "src long, dst long"))
 
 
