@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 from basketlens.llm.tables import read_table
 
+HOST_SHARES = 64
+"""Tasks over which the pages of one host are spread."""
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|iframe|title|textarea|svg|object)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
@@ -175,8 +177,11 @@ def extract_text(pages: DataFrame, page: str, url: str, text: str = "text") -> D
     """
     hosted = pages.withColumn("__host", F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]+)", 1)))
     hosted = hosted.withColumn("__host", F.when(F.col("__host") != "", F.col("__host")))
-    templates = learn_templates(hosted, page, "__host").withColumnRenamed("host", "__of")
-    joined = hosted.join(templates, F.col("__host") == F.col("__of"), "left").drop("__host", "__of")
+    # Pages of one host are spread over several tasks, each of which gets the host's template.
+    templates = (learn_templates(hosted, page, "__host").withColumnRenamed("host", "__of")
+                 .withColumn("__share", F.explode(F.sequence(F.lit(0), F.lit(HOST_SHARES - 1)))))
+    share = F.pmod(F.xxhash64(url, F.length(page)), F.lit(HOST_SHARES))
+    joined = hosted.join(templates, (F.col("__host") == F.col("__of")) & (share == F.col("__share")), "left").drop("__host", "__of", "__share")
     schema = pages.drop(page, text).schema
     kept = list(schema.names)
 
