@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from basketlens.llm.tables import read_table, tokenizer_file
 
-KNOWN_WORDS = 800_000
+KNOWN_WORDS = 250_000
 """Encoded words a worker keeps; beyond that it keeps the half it met first, which are mostly the frequent ones."""
 
 _WORD = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\p{White_Space}\p{L}\p{N}]+"
@@ -136,44 +136,55 @@ class Bpe:
         return " ".join(map(self.names.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-def _column_added(df: DataFrame, column: str, new: str, kind: str, arrow: pa.DataType, work) -> DataFrame:
-    """`df` with a column whose values `work` makes, list by list, from another one's."""
-    schema = df.drop(new).schema.add(new, kind)
+def _columns_added(df: DataFrame, column: str, new: dict[str, tuple[str, pa.DataType]], work) -> DataFrame:
+    """`df` with columns whose values `work` makes, list by list, from another one's."""
+    schema = df.drop(*new).schema
+    kept = list(schema.names)
+    for name, (kind, _) in new.items():
+        schema = schema.add(name, kind)
 
     def batches(parts):
         for part in parts:
-            values = pa.array(work(part.column(column).to_pylist()), arrow)
-            kept = [n for n in part.schema.names if n != new]
-            yield pa.RecordBatch.from_arrays([*[part.column(n) for n in kept], values], [*kept, new])
+            for at in range(0, len(part), 2000):
+                some = part.slice(at, 2000)
+                values = [pa.array(v, arrow) for v, (_, arrow) in zip(work(some.column(column).to_pylist()), new.values())]
+                yield pa.RecordBatch.from_arrays([*[some.column(n) for n in kept], *values], [*kept, *new])
 
     return df.mapInArrow(batches, schema)
 
 
-def encode_texts(docs: DataFrame, text: str, tokenizer: str, ids: str = "ids") -> DataFrame:
+def _model(df: DataFrame, tokenizer: str):
+    with open(tokenizer, encoding="utf-8") as file:
+        return df.sparkSession.sparkContext.broadcast(Bpe(file.read()))
+
+
+def encode_texts(docs: DataFrame, text: str, tokenizer: str, ids: str = "ids", decoded: str | None = None) -> DataFrame:
     """Adds the token ids of a text as one binary of little-endian unsigned 32-bit integers.
 
-    `tokenizer` is the path of the definition. Null and empty texts get no
-    ids. All other columns and all rows stay; a column named like `ids` is
+    `tokenizer` is the path of the definition. `decoded` names a column for the
+    text that the ids stand for, if wanted. Null and empty texts get no ids. All
+    other columns and all rows stay; columns named like the new ones are
     replaced.
     """
-    with open(tokenizer, encoding="utf-8") as file:
-        model = docs.sparkSession.sparkContext.broadcast(Bpe(file.read()))
-    return _column_added(docs, text, ids, "binary", pa.binary(),
-                         lambda texts: list(model.value.encode([t or "" for t in texts])))
+    model = _model(docs, tokenizer)
+
+    def work(texts):
+        coded = list(model.value.encode([t or "" for t in texts]))
+        return [coded, map(model.value.decode, coded)] if decoded else [coded]
+
+    new = {ids: ("binary", pa.binary())} | ({decoded: ("string", pa.string())} if decoded else {})
+    return _columns_added(docs, text, new, work)
 
 
 def decode_ids(docs: DataFrame, ids: str, tokenizer: str, text: str = "decoded") -> DataFrame:
     """Adds the text of token ids: the tokens' names with one space between them."""
-    with open(tokenizer, encoding="utf-8") as file:
-        model = docs.sparkSession.sparkContext.broadcast(Bpe(file.read()))
-    return _column_added(docs, ids, text, "string", pa.string(),
-                         lambda rows: [model.value.decode(r or b"") for r in rows])
+    model = _model(docs, tokenizer)
+    return _columns_added(docs, ids, {text: ("string", pa.string())}, lambda rows: [[model.value.decode(r or b"") for r in rows]])
 
 
 def document_tokens(spark: SparkSession, source: str) -> DataFrame:
     """Encodes and decodes every document; returns the token count and digests of ids and decoded text."""
     docs = read_table(spark, source, "documents").select("doc_id", "text")
-    encoded = encode_texts(docs, "text", tokenizer_file()).select("doc_id", "ids")
-    return decode_ids(encoded, "ids", tokenizer_file()).select(
+    return encode_texts(docs, "text", tokenizer_file(), decoded="decoded").select(
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

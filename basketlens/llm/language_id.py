@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from basketlens.llm.tables import crc_remainder, read_table
 
 EDGE = "\n"
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 200_000
 """Parsed words a worker keeps; beyond that it keeps the half it met first, which are mostly the frequent ones."""
 
 
