@@ -62,8 +62,7 @@ class FeatureState:
         """Merge the clean lines of one load (a batch id or load name) into the state."""
         tagged = clean.select(*CLEAN_COLUMNS).withColumn("bucket", self._bucket()) \
             .withColumn("load", F.lit(str(load)))
-        # The lines are evaluated once, by this write: a stream batch ends in
-        # stateful repeat removal and must not be recomputed.
+        # The lines are evaluated once, by this write.
         self._replace(tagged, self.lines_path, ["bucket", "load"])
         try:
             stored = self.spark.read.parquet(self.lines_path)

@@ -61,6 +61,19 @@ def test_clean_stream_restart_equals_batch(spark, tmp_path):
     assert again.count() == want.count() == 6
 
 
+def test_clean_stream_keeps_late_lines(spark, tmp_path):
+    landing, target, ckpt = str(tmp_path / "landing"), str(tmp_path / "clean"), str(tmp_path / "ck")
+    # The second load has new lines with a load time already seen and with an older one.
+    loads = [[_line("1", 10.0, 1, 2.0, 0, 5)], [_line("2", 10.0, 1, 2.0, 0, 5), _line("1", 10.0, 1, 2.0, 0, 5)],
+             [_line("3", 11.0, 1, 2.0, 0, 1)]]
+    for i, rows in enumerate(loads):
+        _frame(spark, rows).coalesce(1).write.parquet(f"{landing}/load={i:02d}")
+        got = run_clean_stream(spark, f"{landing}/*", target, ckpt, files_per_batch=1)
+    want = clean_invoice_lines(_frame(spark, [r for rows in loads for r in rows]))
+    assert mismatch(got.toPandas(), want.toPandas()) is None
+    assert got.count() == 3
+
+
 def test_feature_stream_restart_equals_batch(spark, tmp_path):
     landing = str(tmp_path / "landing")
     state = FeatureState(spark, str(tmp_path / "state"), buckets=4)
@@ -101,3 +114,11 @@ def test_period_load_replaces_only_its_period(spark, tmp_path):
     assert mismatch(table.toPandas(), _frame(spark, all_rows).toPandas()) is None
     assert sorted(p.name for p in (tmp_path / "store" / "invoice_lines").iterdir()
                   if p.name.startswith("period=")) == ["period=2011-01", "period=2011-02"]
+
+
+def test_empty_period_export_empties_the_period(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    rows = [r for load in LOADS for r in load]
+    load_period_export(store, _frame(spark, rows))
+    table = load_period_export(store, _frame(spark, []), period="2011-02")
+    assert mismatch(table.toPandas(), _frame(spark, [r for r in rows if r[8] != "2011-02"]).toPandas()) is None
