@@ -7,26 +7,42 @@ prunes columns and pushes filters into the scan.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.operators.cleaning import clean_invoice_lines
 from basketlens.operators.features import customer_features
-from basketlens.session import cut_lineage
+from basketlens.session import checkpoint_dir, cut_lineage
 from basketlens.sources.tables import read_invoice_lines, read_table
 
 _MATERIALISED: dict[tuple, DataFrame] = {}
 
 
-def materialised(spark: SparkSession, source: str, name: str, build) -> DataFrame:
+def _version(spark: SparkSession, source: str) -> tuple:
+    """Names, sizes and modification times in the source folder: changed tables give new stages."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(source)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
+    return tuple(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files))
+
+
+def _stored(df: DataFrame) -> DataFrame:
+    """Writes a large stage as Parquet, so that later jobs read only the columns and rows they need."""
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/stage-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def materialised(spark: SparkSession, source: str, name: str, build, keep=cut_lineage) -> DataFrame:
     """Build stage ``name`` once per session and source, checkpointed.
 
     Downstream stages read the checkpoint instead of re-deriving the stage in
     every branch of their plans; the checkpoint lives in the cluster's shared
     ``spark.checkpoint.dir``, so a lost executor does not lose it.
     """
-    key = (id(spark), spark.sparkContext.applicationId, source, name)
+    key = (id(spark), spark.sparkContext.applicationId, source, _version(spark, source), name)
     if key not in _MATERIALISED:
-        _MATERIALISED[key] = cut_lineage(build())
+        _MATERIALISED[key] = keep(build())
     return _MATERIALISED[key]
 
 
@@ -42,7 +58,7 @@ def raw_lines(spark: SparkSession, source: str) -> DataFrame:
 
 def clean_lines(spark: SparkSession, source: str) -> DataFrame:
     return materialised(spark, source, "clean_lines",
-                        lambda: clean_invoice_lines(raw_lines(spark, source)))
+                        lambda: clean_invoice_lines(raw_lines(spark, source)), keep=_stored)
 
 
 def features(spark: SparkSession, source: str) -> DataFrame:
@@ -103,7 +119,7 @@ _RESULTS: dict[tuple, object] = {}
 
 def remembered(spark: SparkSession, source: str, name: str, build):
     """Compute a non-table result (fitted models, a chosen radius) once per session and source."""
-    key = (id(spark), spark.sparkContext.applicationId, source, name)
+    key = (id(spark), spark.sparkContext.applicationId, source, _version(spark, source), name)
     if key not in _RESULTS:
         _RESULTS[key] = build()
     return _RESULTS[key]

@@ -8,6 +8,7 @@ how a period export is reloaded without touching other periods.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,15 +51,21 @@ class TableStore:
         df.coalesce(1).write.mode("overwrite").option("header", True).csv(self.path(name) + "_csv")
 
 
-def load_period_export(store: TableStore, export: DataFrame, name: str = "invoice_lines") -> DataFrame:
+def load_period_export(store: TableStore, export: DataFrame, name: str = "invoice_lines",
+                       period: str | None = None) -> DataFrame:
     """Load one period's export into raw table ``name``, partitioned by period.
 
     The export's periods replace their stored partitions (reloading a period
     replaces it rather than adding rows); other periods are untouched and
-    repeats inside the export are kept. Returns the stored table.
+    repeats inside the export are kept. ``period`` names the exported period,
+    so that an export without lines empties it. Returns the stored table.
     """
     from basketlens.sources.tables import INVOICE_COLUMNS, INVOICE_LINES_SCHEMA
-    store.replace_partitions(export.select(*INVOICE_COLUMNS), name, ("period",))
+    if period is not None and export.isEmpty():
+        (export.select(*INVOICE_COLUMNS).drop("period").write.mode("overwrite")
+         .parquet(f"{store.path(name)}/period={quote(period, safe=' ')}"))
+    else:
+        store.replace_partitions(export.select(*INVOICE_COLUMNS), name, ("period",))
     # The declared schema keeps period a string (no partition-type guessing).
     return store.spark.read.schema(INVOICE_LINES_SCHEMA).parquet(store.path(name)) \
         .select(*INVOICE_COLUMNS)
