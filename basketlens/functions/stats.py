@@ -166,10 +166,13 @@ def equal_width_bins(df: DataFrame, value: str, bins: int, by: Sequence[str] = (
     rng = base.groupBy(*keys).agg(F.min("_v").alias("_min"), F.max("_v").alias("_max"))
     width = (F.col("_max") - F.col("_min")) / bins
     # One range row per group; groups are a handful of feature/measure names.
+    # Division may round a value on a bound into the bin beside it; the reported bounds decide.
+    near = F.floor((F.col("_v") - F.col("_min")) / width)
+    exact = (near + (F.col("_v") >= F.col("_min") + (near + 1) * width).cast("int")
+             - (F.col("_v") < F.col("_min") + near * width).cast("int"))
     counts = (base.join(F.broadcast(rng), keys)
               .withColumn("bin", F.when(F.col("_max") == F.col("_min"), F.lit(0)).otherwise(
-                  F.least(F.floor((F.col("_v") - F.col("_min")) / width), F.lit(bins - 1))
-              ).cast("int"))
+                  F.greatest(F.least(exact, F.lit(bins - 1)), F.lit(0))).cast("int"))
               .groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("n")))
     grid = rng.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
     out = (grid.join(counts, keys + ["bin"], "left")

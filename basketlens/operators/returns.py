@@ -192,11 +192,14 @@ def simulate(rows: DataFrame, params: ReturnParams = ReturnParams()) -> DataFram
     ``rows`` are scenario campaign rows (see :func:`scenario_campaigns`).
     """
     spark = rows.sparkSession
+    # Sorted, so that the random numbers meet the same campaigns however the rows arrive.
+    campaigns = F.sort_array(F.collect_list(F.struct(
+        "arm", "n_customers", "response_prior", "mean_aov", "total_cost")))
     packed = rows.groupBy("scenario").agg(
-        F.collect_list("arm").alias("arms"), F.collect_list("n_customers").alias("n"),
-        F.collect_list("response_prior").alias("p"), F.collect_list("mean_aov").alias("aov"),
-        F.collect_list("total_cost").alias("cost"), F.first("margin").alias("margin"),
-        F.first("discount").alias("discount"))
+        campaigns.alias("c"), F.max("margin").alias("margin"), F.max("discount").alias("discount")
+    ).select("scenario", F.col("c.arm").alias("arms"), F.col("c.n_customers").alias("n"),
+             F.col("c.response_prior").alias("p"), F.col("c.mean_aov").alias("aov"),
+             F.col("c.total_cost").alias("cost"), "margin", "discount")
     block = max(1, -(-params.iterations // params.blocks))
     blocks = spark.range(params.blocks).select(
         F.col("id").alias("block"), (F.col("id") * block).alias("start"),

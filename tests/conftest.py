@@ -1,12 +1,10 @@
-"""Shared fixtures: one local Spark session, the test-data folder and a DuckDB view set."""
+"""Shared fixtures: one local Spark session and the test-data folder."""
 
 from __future__ import annotations
 
-import glob
 import os
 import sys
 
-import duckdb
 import pytest
 
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
@@ -31,13 +29,3 @@ def spark(tmp_path_factory):
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
-
-
-def duck_views(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with one view per parquet table in ``folder``."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for path in glob.glob(os.path.join(folder, "*.parquet")):
-        name = os.path.basename(path)[: -len(".parquet")]
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con

@@ -20,7 +20,7 @@ from basketlens.operators import scaling as SC
 from basketlens.plans import jobs as J
 from basketlens.plans.stages import forget_materialised
 
-from conftest import duck_views
+from duckdb_tables import duck_views
 from frames import mismatch
 
 PAIRS = {
