@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm.tables import read_table, tokenizer_file
+from basketlens.llm.tables import read_table, tidy, tokenizer_file
 
 KNOWN_WORDS = 250_000
 """Encoded words a worker keeps; beyond that it keeps the half it met first, which are mostly the frequent ones."""
@@ -143,6 +143,7 @@ def _columns_added(df: DataFrame, column: str, new: dict[str, tuple[str, pa.Data
     for name, (kind, _) in new.items():
         schema = schema.add(name, kind)
 
+    @tidy
     def batches(parts):
         for part in parts:
             for at in range(0, len(part), 2000):

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm.tables import read_table
+from basketlens.llm.tables import read_table, tidy
 from basketlens.llm.words import PUNCTUATION, chain, slices, word_hashes
 
 BLOCK_BYTES = 16 << 20
@@ -73,6 +73,7 @@ def _gram_counts(docs: DataFrame, known: Known, size: int) -> np.ndarray:
     """How often the corpus has each known word sequence."""
     shared = docs.sparkSession.sparkContext.broadcast(known)
 
+    @tidy
     def count(batches):
         found = np.zeros(len(shared.value.hashes), np.int64)
         for batch in batches:
@@ -165,6 +166,7 @@ def find_items(docs: DataFrame, key: str, text: str, benchmark: DataFrame, item:
 
 
 def _search(shared, size: int, min_share: float, min_words: int):
+    @tidy
     def search(batches):
         items, seeds, owners = shared.value
         for batch in batches:

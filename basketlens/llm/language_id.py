@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketlens.llm.tables import crc_remainder, read_table
+from basketlens.llm.tables import crc_remainder, read_table, tidy
 
 EDGE = "\n"
 KNOWN_WORDS = 200_000
@@ -158,6 +158,7 @@ def identify_languages(docs: DataFrame, text: str, parser: Parser, language: str
     schema = docs.drop(language, score).schema.add(language, "string").add(score, "double")
     kept = [f.name for f in schema.fields[:-2]]
 
+    @tidy
     def predict(batches):
         find, own = regex.compile(r"\p{L}+").findall, shared.value
         for batch in batches:

@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm.tables import read_table
+from basketlens.llm.tables import read_table, tidy
 from basketlens.llm.words import SPACES, flatten, slices, word_spans
 from basketlens.operators.density import connected_components
 from basketlens.session import cut_lineage
@@ -74,6 +74,7 @@ def _majority(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def fingerprints(docs: DataFrame, key: str, text: str, shingle: int, seed: int = 42) -> DataFrame:
     """`id` and 64-bit `fingerprint` of every text; null, empty and blank texts get 0."""
+    @tidy
     def hashed(batches):
         for batch in batches:
             for at, run in slices(batch.column("text")):

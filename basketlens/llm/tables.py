@@ -2,13 +2,28 @@
 
 from __future__ import annotations
 
+import ctypes
+import functools
 import math
 import os
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def tidy(work):
+    """Makes a task return its freed memory to the system, as Python workers outlive their tasks."""
+    @functools.wraps(work)
+    def run(batches):
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
+    return run
+
+
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source}/{name}.parquet")
 

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketlens.llm.tables import pieces, read_table, tokenizer_file
+from basketlens.llm.tables import pieces, read_table, tidy, tokenizer_file
 from basketlens.llm.words import flatten, slices
 from basketlens.session import checkpoint_dir
 
@@ -126,6 +126,7 @@ def write_token_files(docs: DataFrame, key: str, text: str, tokenizer: str, path
     """
     with open(tokenizer, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
+    @tidy
     def encode(batches):
         encoder = _encoders.get(definition.value) or _encoders.setdefault(definition.value, WordEncoder(definition.value))
         part, start = TaskContext.get().partitionId(), 0
