@@ -64,6 +64,7 @@ class ChurnParams:
     test_share: float = 0.2
     folds: int = 5
     knn_neighbours: int = 15
+    max_fit_rows: int = 200_000
     seed: int = SEED
 
 

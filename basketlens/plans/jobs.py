@@ -169,8 +169,7 @@ def churn_scores(spark: SparkSession, source: str, store: TableStore | None = No
     """
     st = _store(spark, store)
     model, fitted, scores = S.churn_refit(spark, source)
-    if fitted is not None:
-        fitted.write().overwrite().save(st.path("churn_model"))
+    st.write(fitted, "churn_model")
     out = scores.select("customer_id", F.col("probability").alias("churn_probability"),
                         F.lit(model).alias("model"))
     return st.write(out, "churn_scores")
@@ -181,8 +180,7 @@ def churn_feature_importance(spark: SparkSession, source: str) -> DataFrame:
     model, fitted, _ = S.churn_refit(spark, source)
     if model not in CM.TREE_MODELS:
         model, fitted, _ = S.churn_refit(spark, source, "forest")
-    rows = CM.feature_importance(fitted, model)
-    return spark.createDataFrame(rows, "feature string, importance double, model string")
+    return CM.feature_importance(fitted)
 
 
 def churn_threshold_sensitivity(spark: SparkSession, source: str) -> DataFrame:

@@ -78,8 +78,7 @@ def full_analytics_run(spark: SparkSession, source: str, store: TableStore | Non
     comparison = keep("churn_model_comparison", S.churn_comparison(spark, source))
     keep("churn_model_ranking", CM.model_ranking(comparison))
     model, fitted, churn = S.churn_refit(spark, source)
-    if fitted is not None:
-        fitted.write().overwrite().save(st.path("churn_model"))
+    keep("churn_model", fitted)
     keep("churn_scores", churn.select("customer_id", F.col("probability").alias("churn_probability"),
                                       F.lit(model).alias("model")))
     keep("segment_migration", MG.segment_migration(S.period_segments(spark, source)))
