@@ -183,6 +183,27 @@ def churn_feature_importance(spark: SparkSession, source: str) -> DataFrame:
     return CM.feature_importance(fitted)
 
 
+def churn_calibration(spark: SparkSession, source: str) -> DataFrame:
+    """How far each model's predicted churn lies from the actual share, per decile of test customers."""
+    return CM.calibration(S.churn_predictions(spark, source))
+
+
+def score_with_stored_churn_model(spark: SparkSession, source: str, store: TableStore | None = None) -> DataFrame:
+    """Customers of the second period scored by the best model as stored after the first.
+
+    Features and labels come from each period's own lines.
+    """
+    st = _store(spark, store)
+    clean = S.clean_lines(spark, source)
+    name = CM.best_model(S.churn_comparison(spark, source))
+    first, second = [FT.customer_features(clean.filter(F.col("period") == p)) for p in MG.first_two_periods(clean)]
+    known = first.join(CL.churn_labels(first).select("customer_id", "churned"), "customer_id")
+    st.write(CM.fit_model(name, known), "first_period_churn_model")
+    scores = CM.score_stored(name, st.read("first_period_churn_model"), second)
+    return st.write(scores.join(CL.churn_labels(second).select("customer_id", "churned"), "customer_id")
+                    .select("customer_id", F.col("probability").alias("churn_probability"), "churned"), "second_period_churn_scores")
+
+
 def churn_threshold_sensitivity(spark: SparkSession, source: str) -> DataFrame:
     """Labels at the 85th, 90th and 95th recency percentiles; the six models ranked per threshold."""
     return CM.threshold_sensitivity(S.features(spark, source))
