@@ -138,7 +138,7 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
 
 
 def find_items(docs: DataFrame, key: str, text: str, benchmark: DataFrame, item: str, item_text: str,
-               seed_words: int = 3, stretch: int = 4, min_share: float = 0.5, min_words: int = 8) -> DataFrame:
+               seed_words: int = 3, stretch: int = 3, min_share: float = 0.5, min_words: int = 8) -> DataFrame:
     """Benchmark items that texts hold, one row per text and item.
 
     `score` is the alignment's score divided by the item's words: 1 for a whole
