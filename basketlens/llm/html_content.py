@@ -178,7 +178,7 @@ def extract_text(pages: DataFrame, page: str, url: str, text: str = "text") -> D
     hosted = pages.withColumn("__host", F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]+)", 1)))
     hosted = hosted.withColumn("__host", F.when(F.col("__host") != "", F.col("__host")))
     # Pages of one host are spread over several tasks, each of which gets the host's template.
-    templates = (learn_templates(hosted, page, "__host").withColumnRenamed("host", "__of")
+    templates = (learn_templates(hosted, page, "__host").withColumnsRenamed({"host": "__of", "template": "__template"})
                  .withColumn("__share", F.explode(F.sequence(F.lit(0), F.lit(HOST_SHARES - 1)))))
     share = F.pmod(F.xxhash64(url, F.length(page)), F.lit(HOST_SHARES))
     joined = hosted.join(templates, (F.col("__host") == F.col("__of")) & (share == F.col("__share")), "left").drop("__host", "__of", "__share")
@@ -188,7 +188,7 @@ def extract_text(pages: DataFrame, page: str, url: str, text: str = "text") -> D
     def extract(batches):
         for batch in batches:
             texts = ["\n".join(t for path, t in _content(source or "") if not template or path not in template)
-                     for source, template in zip(batch.column(page).to_pylist(), batch.column("template").to_pylist())]
+                     for source, template in zip(batch.column(page).to_pylist(), batch.column("__template").to_pylist())]
             yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept], pa.array(texts, pa.string())], [*kept, text])
 
     return joined.mapInArrow(extract, schema.add(text, "string"))
