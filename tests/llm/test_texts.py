@@ -154,6 +154,26 @@ def test_edit_distance_and_repeated_lines(spark, empty):
     assert line_dedup.remove_repeated_lines(empty, "doc_id", "text").count() == 0
 
 
+def test_long_lines_may_differ_by_more_letters(spark):
+    r = random.Random(6)
+    line = lambda n: " ".join("".join(r.choice("abcdefghij") for _ in range(r.randrange(2, 10))) for _ in range(n))
+    texts, want = [], {}
+    for n in [8, 12, 20, 50, 50, 200]:
+        words = line(n).split()
+        own = " ".join(words)
+        edits = max(2, len(own) // 20)
+        near, far = list(own), list(own)
+        for k in range(edits):
+            near[(2 * k + 1) * len(own) // (2 * edits)] = "#"  # spread evenly
+        far[: edits + 1] = "#" * (edits + 1)
+        word = [*words[: n // 2], "x" * min(edits, len(words[n // 2])), *words[n // 2 + 1 :]] if edits >= 9 else words
+        for text, left in [(own, own), ("".join(near), ""), (" ".join(word), ""), ("".join(far), "".join(far))]:
+            want[len(texts)] = left
+            texts.append(text)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {x["doc_id"]: x["text"] for x in line_dedup.remove_repeated_lines(rows, "doc_id", "text").collect()} == want
+
+
 def test_edited_benchmark_items_are_found(spark, empty):
     item = "what is the name of the long river that flows past the old mill near seven green hills".split()
     edited = [w if i % 6 else "changed" for i, w in enumerate(item)]
