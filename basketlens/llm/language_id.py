@@ -145,7 +145,7 @@ def learn_parser(labelled: DataFrame, text: str, language: str, key: str, texts:
     return Parser({name: sorted(words) for name, words in learned.items()})
 
 
-def identify_languages(docs: DataFrame, text: str, parser: Parser, language: str = "lang_pred", score: str = "lang_score") -> DataFrame:
+def identify_languages(docs: DataFrame, text: str, parser: Parser, language: str = "lang_pred", score: str = "lang_score", fit: tuple[str, str] | None = None) -> DataFrame:
     """Adds the language of each text and how sure it is, from 0 to 1.
 
     The score is the language's share when every run a language needs divides
@@ -153,16 +153,23 @@ def identify_languages(docs: DataFrame, text: str, parser: Parser, language: str
     languages the first by name is taken. Texts that are null or have no
     letter get `und` and 0, as does every text if nothing was learned. Rows
     and other columns stay; columns named like the new ones are replaced.
+
+    The score compares languages only. `fit` names two more columns, for the runs
+    that the found language needs and the letters they cover: many runs per
+    letter mean that the text is in none of the languages.
     """
     shared = docs.sparkSession.sparkContext.broadcast(parser)
-    schema = docs.drop(language, score).schema.add(language, "string").add(score, "double")
-    kept = [f.name for f in schema.fields[:-2]]
+    docs_schema = docs.drop(language, score, *(fit or ())).schema
+    kept = list(docs_schema.names)
+    schema = docs_schema.add(language, "string").add(score, "double")
+    for column in fit or ():
+        schema = schema.add(column, "double")
 
     @tidy
     def predict(batches):
         find, own = regex.compile(r"\p{L}+").findall, shared.value
         for batch in batches:
-            names, scores = [], []
+            names, scores, needed, letters = [], [], [], []
             for at in range(0, len(batch), 500):
                 words = [find(t.lower()) if t else [] for t in batch.column(text).slice(at, 500).to_pylist()]
                 if own.names:
@@ -172,8 +179,12 @@ def identify_languages(docs: DataFrame, text: str, parser: Parser, language: str
                     share = weight.max(axis=1) / weight.sum(axis=1)
                 names += [own.names[best[i]] if w and own.names else "und" for i, w in enumerate(words)]
                 scores += [float(share[i]) if w and own.names else 0.0 for i, w in enumerate(words)]
-            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept], pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                                             [*kept, language, score])
+                if fit:
+                    needed += runs.min(axis=1).tolist() if own.names else [0.0] * len(words)
+                    letters += [float(sum(map(len, w)) + len(w)) for w in words]
+            more = [pa.array(needed, pa.float64()), pa.array(letters, pa.float64())] if fit else []
+            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept], pa.array(names, pa.string()), pa.array(scores, pa.float64()), *more],
+                                             [*kept, language, score, *(fit or ())])
 
     return docs.mapInArrow(predict, schema)
 

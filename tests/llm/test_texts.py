@@ -16,6 +16,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from basketlens.llm import bpe, decontaminate, language_id, language_model, line_dedup, quality, simhash, token_files
 from basketlens.llm.tables import tokenizer_file
 
@@ -201,6 +202,19 @@ def test_languages_of_held_out_texts(spark, docs):
     assert language_id.identify_languages(rows, "text", nothing).filter("lang_pred <> 'und'").count() == 0
 
 
+def test_only_texts_of_no_known_language_go(spark):
+    syllables = {"one": ["ka", "to", "mi", "ru"], "two": ["schl", "ung", "er", "ach"], "three": ["eau", "oi", "ent", "ill"]}
+    r = random.Random(8)
+    text = lambda parts, n: " ".join("".join(r.choice(parts) for _ in range(r.randrange(2, 5))) for _ in range(n))
+    rows = [(i, text(syllables[n], 60), n) for i, n in enumerate(list(syllables) * 30)]
+    # Made-up texts: random letters of no language, then short ones that fit several.
+    rows += [(100 + i, text("abcdefghijklmnopqrstuvwxyz", n), None) for i, n in enumerate([200, 1000, 3000])]
+    rows += [(200, "A.", None), (201, "E. I.", None), (202, "123", None), (203, text(syllables["two"], 500), None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {x["doc_id"]: x["lang"] for x in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert set(kept) == {*range(90), 200, 201, 203} and kept[203] == "two"
+
+
 def test_quality_counts_and_verdicts(docs, empty, spark):
     got = {r["doc_id"]: r for r in quality.text_counts(docs, "text").collect()}
     for i, t in enumerate(TEXTS):
