@@ -175,6 +175,30 @@ def test_long_lines_may_differ_by_more_letters(spark):
     assert {x["doc_id"]: x["text"] for x in line_dedup.remove_repeated_lines(rows, "doc_id", "text").collect()} == want
 
 
+def test_large_meetings_are_compared_in_blocks(spark, monkeypatch):
+    r = random.Random(9)
+    letters = lambda n: "".join(r.choice("abcdefghij") for _ in range(n))
+    common = letters(40)
+    lines = [common + letters(80) for _ in range(60)]
+    near = [line[:-1] + "#" for line in lines]
+    linked = line_dedup._linked
+
+    def watched(nearness):
+        run = linked(nearness)
+
+        def count(batches):
+            for batch in batches:
+                most = max(Counter(batch.column("meeting").to_pylist()).values(), default=0)
+                assert most <= 60, "too many lines in one piece"
+                yield from run([batch])
+        return count
+
+    monkeypatch.setattr(line_dedup, "_linked", watched)
+    docs = spark.createDataFrame([(line,) for line in lines + near], "text string")
+    links = line_dedup.line_links(docs, "text", line_dedup.Nearness(30, 2, 0.05), block_lines=20)
+    assert links.distinct().count() == 60
+
+
 def test_edited_benchmark_items_are_found(spark, empty):
     item = "what is the name of the long river that flows past the old mill near seven green hills".split()
     edited = [w if i % 6 else "changed" for i, w in enumerate(item)]
