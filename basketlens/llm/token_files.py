@@ -58,12 +58,20 @@ class WordEncoder:
         self.ends = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
         self.ends[[i for name, i in self.tokenizer.get_vocab().items() if name.endswith(suffix)]] = True
         self.known: dict[str, bytes] = {"": b""}
+        self.letters: dict[str, bool] = {}
         self.spaced = regex.compile(r"\P{White_Space}+")
 
     @staticmethod
     def _ids(tokenizer, text: str) -> np.ndarray:
         return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<i4")
 
+    def _is_letter(self, sign: str) -> bool:
+        """Whether the tokenizer itself takes a character, once normalised, for letters alone."""
+        if sign not in self.letters:
+            normal = self.tokenizer.normalizer.normalize_str(sign) if self.tokenizer.normalizer else sign
+            self.letters[sign] = sign.isalpha() and len(self.tokenizer.pre_tokenizer.pre_tokenize_str(f"a{normal}a")) == 1
+        return self.letters[sign]
+
     def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Words of all texts, empty ones among them, and where each text's words begin and end."""
         data = flatten(texts).data
@@ -90,16 +98,20 @@ class WordEncoder:
         return np.insert(ids, stops[bounds[1:]], end), np.diff(stops[bounds]) + 1
 
     def _learn(self, words: set[str]) -> None:
-        split, units = [], set()
+        split, units, other = [], set(), []
         for word in words:
             low = word.lower() if word.isascii() else word
             letters = low.rstrip(SIGNS)
-            if letters.isalpha():
+            if letters.isalpha() and (low.isascii() or all(map(self._is_letter, letters))):
                 signs = low[len(letters) :]
                 units |= {letters, signs} if signs else {letters}
                 split.append((word, letters, signs))
             else:
-                self.known[word] = self._ids(self.tokenizer, word).tobytes()
+                other.append(word)
+        for at in range(0, len(other), 5_000):
+            some = other[at : at + 5_000]
+            found = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            self.known.update((word, np.array(e.ids, "<i4").tobytes()) for word, e in zip(some, found, strict=True))
         new = list(units.difference(self.known))
         for at in range(0, len(new), 50_000):
             some = new[at : at + 50_000]
@@ -115,6 +127,11 @@ class WordEncoder:
 _encoders: dict[str, WordEncoder] = {}
 
 
+def shared_encoder(definition: str) -> WordEncoder:
+    """The encoder that all tasks of one worker use for a tokenizer."""
+    return _encoders.get(definition) or _encoders.setdefault(definition, WordEncoder(definition))
+
+
 def write_token_files(docs: DataFrame, key: str, text: str, tokenizer: str, path: str, end_id: int,
                       part_bytes: int = 32 << 20) -> None:
     """Writes every text's token ids, then `end_id`, to ORC files under `path`, in the order of `key`.
@@ -128,7 +145,7 @@ def write_token_files(docs: DataFrame, key: str, text: str, tokenizer: str, path
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
     @tidy
     def encode(batches):
-        encoder = _encoders.get(definition.value) or _encoders.setdefault(definition.value, WordEncoder(definition.value))
+        encoder = shared_encoder(definition.value)
         part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
             for at, run in slices(batch.column("text"), 2 << 20):
