@@ -24,7 +24,6 @@ from basketlens.operators import scaling as SC
 from basketlens.config import FEATURES
 from basketlens.plans import stages as S
 from basketlens.sources.store import TableStore, default_root
-from basketlens.sources.tables import INVOICE_COLUMNS, INVOICE_LINES_SCHEMA
 
 
 def _store(spark: SparkSession, store: TableStore | None) -> TableStore:
@@ -34,12 +33,8 @@ def _store(spark: SparkSession, store: TableStore | None) -> TableStore:
 # --- loading and cleaning -------------------------------------------------
 
 def load_invoice_lines(spark: SparkSession, source: str, store: TableStore | None = None) -> DataFrame:
-    """Raw lines under the declared schema, stored partitioned by period (overwrite)."""
-    st = _store(spark, store)
-    st.write(S.raw_lines(spark, source), "raw_invoice_lines", partition_by=("period",))
-    # Under the declared schema a period named like a number stays text.
-    stored = spark.read.schema(INVOICE_LINES_SCHEMA).parquet(st.path("raw_invoice_lines"))
-    return stored.select(*INVOICE_COLUMNS)
+    """Raw lines under the declared schema, stored partitioned by period."""
+    return _store(spark, store).write(S.raw_lines(spark, source), "raw_invoice_lines", partition_by=("period",))
 
 
 def clean_invoice_lines(spark: SparkSession, source: str, store: TableStore | None = None) -> DataFrame:
