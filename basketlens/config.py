@@ -42,6 +42,8 @@ class ClusteringParams:
     kmeans_starts: int = 4
     gmm_min: int = 2
     gmm_max: int = 10
+    gmm_starts: int = 8
+    start_rows: int = 3000
     min_points: int = 5
     hdbscan_min_cluster_size: int = 50
     hdbscan_min_samples: int = 5
@@ -53,6 +55,7 @@ class ClusteringParams:
 @dataclass(frozen=True)
 class ValidationParams:
     bootstrap_rounds: int = 50
+    bootstrap_rows: int = 3000
     stable_ari: float = 0.70
     max_noise: float = 0.30
     seed: int = SEED

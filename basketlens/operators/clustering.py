@@ -1,29 +1,30 @@
 """Clusterings of scaled customers with Spark ML and DataFrame algorithms.
 
-Centroid (k-means) and mixture (Gaussian) models are Spark ML estimators,
-fitted from several seeded starts in a small thread pool (independent Spark
-jobs run concurrently) with the best kept. Ward clustering merges a bounded
-number of k-means micro-clusters; spectral clustering runs power iteration
+Centroid (k-means) models are Spark ML estimators, fitted from several seeded
+starts in a small thread pool (independent Spark jobs run concurrently) with the
+best kept. Gaussian mixtures of all sizes are fitted together. Spectral clustering runs power iteration
 clustering on the symmetrised nearest-neighbour graph. Metrics of the
 returned partitions are computed exactly by :mod:`basketlens.operators.validity`.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
-from pyspark.ml.clustering import GaussianMixture, KMeans, PowerIterationClustering
+import pandas as pd
+from pyspark.ml.clustering import KMeans, PowerIterationClustering
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.config import ClusteringParams
+from basketlens.functions import mixtures as MX
 from basketlens.functions.stats import with_row
 from basketlens.operators import validity as V
-from basketlens.session import cut_lineage
+from basketlens.session import cut_lineage, stored
 
 THREADS = 4
 
@@ -121,46 +122,73 @@ def kmeans_segments(scaled: DataFrame, cols: Sequence[str], k: int,
     return _labels_of(model, vec, "kmeans").select("customer_id", "label")
 
 
-def _gmm_fit(vec: DataFrame, m: int, params: ClusteringParams, starts: int):
-    best = None
-    for s in range(starts):
-        model = GaussianMixture(k=m, seed=params.seed + s, maxIter=200, tol=1e-4).fit(vec)
-        ll = model.summary.logLikelihood
-        if best is None or ll > best[0]:
-            best = (ll, model)
-    return best
-
-
-def mixture_bic_sweep(scaled: DataFrame, cols: Sequence[str],
-                      params: ClusteringParams = ClusteringParams(), starts: int = 3):
+def mixture_bic_sweep(scaled: DataFrame, cols: Sequence[str], params: ClusteringParams = ClusteringParams(),
+                      steps: int = 100, tolerance: float = 1e-4) -> tuple[DataFrame, dict[int, MX.Mixture]]:
     """Per number of components: log-likelihood, parameter count, BIC and AIC (full covariance).
 
-    Returns the table and the best model per size.
+    Every size is fitted from several starts, and all fits take each step in one
+    job over all customers; only sums per component leave the tasks. The starts
+    are k-means groups of at most ``params.start_rows`` customers, drawn by a hash
+    of their id. A fit ends when a step gains less than ``tolerance`` per customer.
+    Returns the table and the likeliest mixture per size.
     """
-    vec = vectors(scaled, cols)
-    n = vec.count()
-    d = len(cols)
-    sizes = list(range(params.gmm_min, params.gmm_max + 1))
-    with ThreadPoolExecutor(THREADS) as pool:
-        fits = dict(zip(sizes, pool.map(lambda m: _gmm_fit(vec, m, params, starts), sizes)))
-    rows = []
-    for m in sizes:
-        ll = float(fits[m][0])
+    cols = list(cols)
+    d, rows = len(cols), stored(scaled.select("customer_id", *cols))
+    n = rows.count()
+    first = rows.orderBy(F.xxhash64("customer_id", F.lit(params.seed)), "customer_id").limit(params.start_rows).select(*cols).toPandas().to_numpy(float)
+    sizes = range(params.gmm_min, params.gmm_max + 1)
+    fits = {(m, s): MX.start(first, m, np.random.default_rng([params.seed, s])) for m in sizes for s in range(params.gmm_starts)}
+    reached = {key: -math.inf for key in fits}
+
+    def step(moving: dict) -> dict:
+        def sums(batches):
+            out: dict = {}
+            for pdf in batches:
+                x = pdf.to_numpy(float)
+                for i, mixture in enumerate(moving.values()):
+                    out[i] = out.get(i, 0.0) + MX.totals(x, mixture)
+            for i, values in out.items():
+                yield pd.DataFrame({"fit": i, "place": np.arange(len(values)), "value": values})
+
+        parts = rows.select(*cols).mapInPandas(sums, "fit int, place int, value double")
+        found = parts.groupBy("fit", "place").agg(F.sum("value").alias("value")).toPandas().sort_values(["fit", "place"])
+        return dict(zip(moving, (own["value"].to_numpy() for _, own in found.groupby("fit"))))
+
+    moving = dict(fits)
+    for i in range(steps + 1):
+        for key, sums in step(moving).items():
+            gain, reached[key] = sums[0] - reached[key], float(sums[0])
+            if i == steps or gain < tolerance * n:
+                del moving[key]
+            else:
+                fits[key] = moving[key] = MX.refit(sums, key[0], d)
+        if not moving:
+            break
+    best = {m: max((reached[m, s], s) for s in range(params.gmm_starts)) for m in sizes}
+    table = []
+    for m, (likelihood, _) in best.items():
         p = m * d + m * d * (d + 1) // 2 + m - 1
-        rows.append((m, ll, p, -2 * ll + p * float(np.log(n)), -2 * ll + 2 * p))
-    table = scaled.sparkSession.createDataFrame(
-        rows, "components int, log_lik double, params int, bic double, aic double")
-    return table, {m: fits[m][1] for m in sizes}
+        table.append((m, likelihood, p, -2 * likelihood + p * math.log(n), -2 * likelihood + 2 * p))
+    return (scaled.sparkSession.createDataFrame(table, "components int, log_lik double, params int, bic double, aic double"),
+            {m: fits[m, s] for m, (_, s) in best.items()})
 
 
-def mixture_segments(scaled: DataFrame, cols: Sequence[str], sweep: DataFrame, models: dict) -> DataFrame:
-    """Most probable component of the lowest-BIC mixture (smallest size on ties) per customer."""
-    m = sweep.orderBy("bic", "components").limit(1).collect()[0]["components"]
-    vec = vectors(scaled, cols)
-    out = models[m].transform(vec)
-    prob = vector_to_array("probability")
-    return out.select("customer_id", F.col("prediction").cast("int").alias("label"),
-                      F.array_max(prob).alias("probability"))
+def best_mixture(sweep: DataFrame) -> int:
+    """Number of components with the lowest BIC (the smallest on ties)."""
+    return sweep.orderBy("bic", "components").first()["components"]
+
+
+def mixture_segments(scaled: DataFrame, cols: Sequence[str], mixture: MX.Mixture) -> DataFrame:
+    """Most probable component of every customer, and its probability."""
+    cols = list(cols)
+
+    def label(batches):
+        for pdf in batches:
+            log = MX.log_densities(pdf[cols].to_numpy(float), mixture)
+            top = log.max(1)
+            yield pd.DataFrame({"customer_id": pdf["customer_id"], "label": log.argmax(1), "probability": 1 / np.exp(log - top[:, None]).sum(1)})
+
+    return scaled.select("customer_id", *cols).mapInPandas(label, "customer_id long, label int, probability double")
 
 
 def pca_projection(scaled: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -199,76 +227,6 @@ def pca_projection(scaled: DataFrame, cols: Sequence[str]) -> DataFrame:
                          F.lit(float(vals[1] / total)).alias("explained_2"))
 
 
-def _ward_merge(centres: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    """Weighted Ward agglomeration of ``centres`` down to ``k`` groups; returns group per centre."""
-    m = len(centres)
-    groups = [[i] for i in range(m)]
-    c = centres.astype(float).copy()
-    w = weights.astype(float).copy()
-    alive = np.ones(m, dtype=bool)
-    d2 = ((c[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
-    cost = (w[:, None] * w[None, :] / (w[:, None] + w[None, :])) * d2
-    np.fill_diagonal(cost, np.inf)
-    n_alive = m
-    while n_alive > k:
-        i, j = np.unravel_index(np.argmin(cost), cost.shape)
-        i, j = min(i, j), max(i, j)
-        nw = w[i] + w[j]
-        c[i] = (w[i] * c[i] + w[j] * c[j]) / nw
-        w[i] = nw
-        groups[i] += groups[j]
-        alive[j] = False
-        cost[j, :] = np.inf
-        cost[:, j] = np.inf
-        d2i = ((c - c[i]) ** 2).sum(axis=1)
-        ci = (w * w[i] / (w + w[i])) * d2i
-        ci[~alive] = np.inf
-        ci[i] = np.inf
-        cost[i, :] = ci
-        cost[:, i] = ci
-        n_alive -= 1
-    out = np.zeros(m, dtype=int)
-    for g, idx in enumerate(i for i in range(m) if alive[i]):
-        for member in groups[idx]:
-            out[member] = g
-    return out
-
-
-def ward_segments(scaled: DataFrame, cols: Sequence[str], k: int, micro: int = 500,
-                  params: ClusteringParams = ClusteringParams()) -> DataFrame:
-    """Ward clustering into k groups.
-
-    Distinct customer vectors, when at most ``micro`` of them exist, are merged
-    exactly; otherwise k-means first summarises the customers into ``micro``
-    weighted centres (a full pass on Spark) and those are merged. Only the
-    bounded centre table is merged locally; the mapping back is a broadcast
-    join of at most ``micro`` rows.
-    """
-    cols = list(cols)
-    distinct = scaled.groupBy(*cols).agg(F.count(F.lit(1)).alias("w"))
-    n_distinct = distinct.count()
-    if n_distinct <= micro:
-        rows = distinct.collect()
-        centres = np.array([[r[c] for c in cols] for r in rows], dtype=float)
-        weights = np.array([r["w"] for r in rows], dtype=float)
-        groups = _ward_merge(centres, weights, min(k, len(rows)))
-        spark = scaled.sparkSession
-        mapping = spark.createDataFrame([(*[float(r[c]) for c in cols], int(g))
-                                         for r, g in zip(rows, groups)],
-                                        ", ".join(f"{c} double" for c in cols) + ", label int")
-        return scaled.join(F.broadcast(mapping), cols).select("customer_id", "label")
-    vec = vectors(scaled, cols)
-    km = KMeans(k=micro, seed=params.seed, maxIter=50).fit(vec)
-    assigned = km.transform(vec).select("customer_id", F.col("prediction").cast("int").alias("mc"))
-    sizes = {r["mc"]: r["n"] for r in assigned.groupBy("mc").agg(F.count(F.lit(1)).alias("n")).collect()}
-    centres = np.array(km.clusterCenters())
-    present = sorted(sizes)
-    groups = _ward_merge(centres[present], np.array([sizes[i] for i in present], dtype=float), k)
-    mapping = scaled.sparkSession.createDataFrame(
-        [(int(mc), int(g)) for mc, g in zip(present, groups)], "mc int, label int")
-    return assigned.join(F.broadcast(mapping), "mc").select("customer_id", "label")
-
-
 def spectral_segments(scaled: DataFrame, cols: Sequence[str], k: int, neighbours: int = 10,
                       params: ClusteringParams = ClusteringParams()) -> DataFrame:
     """Power iteration clustering on the symmetrised k-nearest-neighbour graph.
@@ -290,11 +248,3 @@ def spectral_segments(scaled: DataFrame, cols: Sequence[str], k: int, neighbours
     labelled = members.join(assign.select(F.col("id").alias("pid"), F.col("cluster").cast("int")
                                           .alias("label")), "pid", "left")
     return labelled.select("customer_id", F.coalesce("label", F.lit(-1)).cast("int").alias("label"))
-
-
-def mixture_labels(scaled: DataFrame, cols: Sequence[str], components: int,
-                   params: ClusteringParams = ClusteringParams(), starts: int = 1) -> DataFrame:
-    """(customer_id, label): most probable component of a fresh fit with ``components``."""
-    vec = vectors(scaled, cols)
-    model = _gmm_fit(vec, components, params, starts)[1]
-    return model.transform(vec).select("customer_id", F.col("prediction").cast("int").alias("label"))

@@ -22,10 +22,11 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from basketlens.functions.ranking import row_number_by
 from basketlens.functions.stats import with_row
 from basketlens.session import cut_lineage
 
@@ -89,6 +90,34 @@ def _with_cells(df: DataFrame, bounds: Sequence[Sequence[float]], dims: Sequence
     return out.drop(*[f"_cell{i}" for i, _ in split])
 
 
+def in_blocks(points: DataFrame, cols: Sequence[str], size: int) -> tuple[DataFrame, DataFrame]:
+    """``points`` in numbered blocks (``block``, from 1) of about ``size`` neighbouring points, and the blocks' boxes.
+
+    Grid cells with more points are cut by a hash of the row. Boxes have one row per
+    block, with its ends ``min_*`` and ``max_*`` along every column.
+    """
+    dims = choose_grid_dims(points, cols)
+    bounds = grid_bounds(points, dims, size)
+    celled, cell = _with_cells(points, bounds, dims, ""), F.lit(0)
+    for i, cuts in enumerate(bounds):
+        cell = cell * (len(cuts) - 1) + F.col(f"c{i}")
+    celled = celled.select(*points.columns, cell.cast("long").alias("cell"))
+    sizes = celled.groupBy("cell").agg(F.count(F.lit(1)).alias("in_cell"))
+    dealt = cut_lineage(celled.join(sizes, "cell").withColumn("chunk", F.pmod(F.xxhash64(*cols), F.ceil(F.col("in_cell") / size))).drop("in_cell"))
+    boxes = dealt.groupBy("cell", "chunk").agg(*[f(c).alias(f"{f.__name__}_{c}") for c in cols for f in (F.min, F.max)])
+    boxes = cut_lineage(row_number_by(boxes, ["cell", "chunk"], "block"))
+    return dealt.join(boxes.select("cell", "chunk", "block"), ["cell", "chunk"]).drop("cell", "chunk"), boxes.drop("cell", "chunk")
+
+
+def box_pairs(left: DataFrame, right: DataFrame, cols: Sequence[str], condition: Column) -> DataFrame:
+    """Pairs of blocks (``i``, ``j``) that meet ``condition`` on their numbers, their distance ``gap`` and
+    other columns of the boxes, prefixed ``i_`` and ``j_``. Only boxes are compared, one row per block."""
+    one = left.select(F.col("block").alias("i"), *[F.col(c).alias(f"i_{c}") for c in left.columns if c != "block"])
+    other = right.select(F.col("block").alias("j"), *[F.col(c).alias(f"j_{c}") for c in right.columns if c != "block"])
+    apart = [F.greatest(F.lit(0.0), F.col(f"i_min_{c}") - F.col(f"j_max_{c}"), F.col(f"j_min_{c}") - F.col(f"i_max_{c}")) for c in cols]
+    return one.join(other, F.lit(True)).withColumn("gap", F.sqrt(sum(g * g for g in apart))).filter(condition).select("i", "j")
+
+
 def _expand_cells(df: DataFrame, rho: int, ndim: int, prefix: str,
                   last: Sequence[int] | None = None) -> DataFrame:
     """One row per cell within ``rho`` cells of the row's own cell: target cells t0..t{ndim-1}.
@@ -244,7 +273,6 @@ def kth_neighbour_distance(points: DataFrame, cols: Sequence[str], k: int = 5,
 
 def knn_distance_curve(scaled: DataFrame, cols: Sequence[str], k: int = 5) -> DataFrame:
     """Fifth-neighbour distance of every customer, with its position in the sorted curve."""
-    from basketlens.functions.ranking import row_number_by
     kd = kth_neighbour_distance(scaled, cols, k)
     return row_number_by(kd, ["kdist", "customer_id"], "position").select(
         "customer_id", "kdist", "position")

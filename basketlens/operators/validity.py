@@ -178,6 +178,19 @@ def adjusted_rand_index(a: DataFrame, b: DataFrame, key: str = "customer_id") ->
                     F.col("n").cast("bigint"))
 
 
+def agreement(counts: DataFrame, by: Sequence[str], one: str, other: str) -> DataFrame:
+    """Adjusted Rand index per group of ``by`` from counts ``n`` of pairs of labels; 1.0 when undefined."""
+    by = list(by)
+    pairs = counts.groupBy(*by, one, other).agg(F.sum("n").alias("n"))
+    both = pairs.groupBy(*by).agg(F.sum(_c2(F.col("n"))).alias("_both"), F.sum("n").alias("_n"))
+    for name, column in (("_one", one), ("_other", other)):
+        sums = pairs.groupBy(*by, column).agg(F.sum("n").alias("n"))
+        both = both.join(sums.groupBy(*by).agg(F.sum(_c2(F.col("n"))).alias(name)), by)
+    chance = F.try_divide(F.col("_one") * F.col("_other"), _c2(F.col("_n")))
+    ari = F.try_divide(F.col("_both") - chance, 0.5 * (F.col("_one") + F.col("_other")) - chance)
+    return both.select(*by, F.coalesce(ari, F.lit(1.0)).alias("ari"))
+
+
 def rank_methods(metrics: DataFrame, specs: Sequence[tuple[str, str, bool]], name: str = "method",
                  nulls_last_rank: bool = True) -> DataFrame:
     """Competition ranks per metric, mean rank (2 dp) and overall position.

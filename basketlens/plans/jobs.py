@@ -21,6 +21,7 @@ from basketlens.operators import features as FT
 from basketlens.operators import lifetime as LV
 from basketlens.operators import migration as MG
 from basketlens.operators import scaling as SC
+from basketlens.operators import ward as WD
 from basketlens.config import FEATURES
 from basketlens.plans import stages as S
 from basketlens.sources.store import TableStore, default_root
@@ -296,17 +297,20 @@ def mixture_bic_sweep(spark: SparkSession, source: str) -> DataFrame:
 
 def mixture_segments(spark: SparkSession, source: str, store: TableStore | None = None) -> DataFrame:
     """Most probable component of the lowest-BIC mixture, stored."""
-    table, models = S.mixture_sweep(spark, source)
-    labels = CU.mixture_segments(S.scaled(spark, source), FEATURES, table, models)
-    return _store(spark, store).write(labels, "mixture_labels")
+    return _store(spark, store).write(S.mixture_labels(spark, source), "mixture_labels")
 
 
 def pca_projection(spark: SparkSession, source: str) -> DataFrame:
     return CU.pca_projection(S.scaled(spark, source), FEATURES)
 
 
+def hierarchical_density_segments(spark: SparkSession, source: str, store: TableStore | None = None) -> DataFrame:
+    """Clusters that persist over a wide range of densities (HDBSCAN), stored; noise is -1."""
+    return _store(spark, store).write(S.hierarchical_density(spark, source), "hierarchical_density_labels")
+
+
 def ward_segments(spark: SparkSession, source: str) -> DataFrame:
-    return CU.ward_segments(S.scaled(spark, source), FEATURES, S.best_k(spark, source))
+    return WD.ward_segments(S.scaled(spark, source), FEATURES, S.best_k(spark, source))
 
 
 def spectral_segments(spark: SparkSession, source: str) -> DataFrame:

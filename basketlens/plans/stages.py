@@ -7,13 +7,11 @@ prunes columns and pushes filters into the scan.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.operators.cleaning import clean_invoice_lines
 from basketlens.operators.features import customer_features
-from basketlens.session import checkpoint_dir, cut_lineage
+from basketlens.session import cut_lineage, stored
 from basketlens.sources.tables import read_invoice_lines, read_table
 
 _MATERIALISED: dict[tuple, DataFrame] = {}
@@ -26,13 +24,6 @@ def _version(spark: SparkSession, source: str) -> tuple:
     return tuple(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files))
 
 
-def _stored(df: DataFrame) -> DataFrame:
-    """Writes a large stage as Parquet, so that later jobs read only the columns and rows they need."""
-    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/stage-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def materialised(spark: SparkSession, source: str, name: str, build, keep=cut_lineage) -> DataFrame:
     """Build stage ``name`` once per session and source, checkpointed.
 
@@ -58,7 +49,7 @@ def raw_lines(spark: SparkSession, source: str) -> DataFrame:
 
 def clean_lines(spark: SparkSession, source: str) -> DataFrame:
     return materialised(spark, source, "clean_lines",
-                        lambda: clean_invoice_lines(raw_lines(spark, source)), keep=_stored)
+                        lambda: clean_invoice_lines(raw_lines(spark, source)), keep=stored)
 
 
 def features(spark: SparkSession, source: str) -> DataFrame:
@@ -167,10 +158,6 @@ def mixture_sweep(spark: SparkSession, source: str):
     return remembered(spark, source, "mixture_sweep", run)
 
 
-def forget_results() -> None:
-    _RESULTS.clear()
-
-
 def churn_predictions(spark: SparkSession, source: str) -> DataFrame:
     """Test-row probabilities of the six churn models (trained on the training rows)."""
     from basketlens.operators.churn_models import test_predictions
@@ -199,51 +186,60 @@ def churn_refit(spark: SparkSession, source: str, model: str | None = None):
 
 
 # The clusterings compared by the method comparison jobs, in a fixed order.
-METHODS = ("kmeans", "gmm", "dbscan", "ward", "spectral")
+METHODS = ("kmeans", "gmm", "dbscan", "hdbscan", "ward", "spectral")
 
 
-def method_refits(spark: SparkSession, source: str) -> dict:
-    """Per method, a function refitting it (same settings) on a subset of scaled customers."""
+def mixture_labels(spark: SparkSession, source: str) -> DataFrame:
+    """Most probable component of the mixture size with the lowest BIC."""
     from basketlens.config import FEATURES
     from basketlens.operators import clustering as CU
-    from basketlens.operators.density import dbscan
-    k = best_k(spark, source)
-    comps = remembered(spark, source, "mixture_components", lambda: int(
-        mixture_sweep(spark, source)[0].orderBy("bic", "components").first()["components"]))
-    eps = density_eps(spark, source)
+    table, mixtures = mixture_sweep(spark, source)
+    return CU.mixture_segments(scaled(spark, source), FEATURES, mixtures[CU.best_mixture(table)])
+
+
+def hierarchical_density(spark: SparkSession, source: str) -> DataFrame:
+    from basketlens.config import FEATURES, ClusteringParams
+    from basketlens.operators.hierarchy import hdbscan
+    p = ClusteringParams()
+    return materialised(spark, source, "hdbscan", lambda: hdbscan(
+        scaled(spark, source), FEATURES, p.hdbscan_min_cluster_size, p.hdbscan_min_samples))
+
+
+def method_settings(spark: SparkSession, source: str) -> dict[str, dict]:
+    """What each clustering method is refitted with."""
+    from basketlens.config import ClusteringParams
+    from basketlens.operators.clustering import best_mixture
+    k, p = best_k(spark, source), ClusteringParams()
     return {
-        "kmeans": lambda s: CU.kmeans_segments(s, FEATURES, k),
-        "gmm": lambda s: CU.mixture_labels(s, FEATURES, comps),
-        "dbscan": lambda s: dbscan(s, FEATURES, eps).select("customer_id", "label"),
-        "ward": lambda s: CU.ward_segments(s, FEATURES, k).select("customer_id", "label"),
-        "spectral": lambda s: CU.spectral_segments(s, FEATURES, k),
+        "kmeans": {"k": k}, "gmm": {"k": best_mixture(mixture_sweep(spark, source)[0])},
+        "dbscan": {"eps": density_eps(spark, source), "min_points": p.min_points},
+        "hdbscan": {"min_cluster_size": p.hdbscan_min_cluster_size, "min_samples": p.hdbscan_min_samples},
+        "ward": {"k": k}, "spectral": {"k": k, "neighbours": p.spectral_neighbours},
     }
 
 
 def method_labels(spark: SparkSession, source: str) -> DataFrame:
     """(method, customer_id, label) of every clustering on all customers."""
+    from functools import reduce
+
+    from pyspark.sql import functions as F
+
     from basketlens.config import FEATURES
     from basketlens.operators import clustering as CU
     from basketlens.operators.density import dbscan
+    from basketlens.operators.ward import ward_segments
 
     def build():
-        pts = scaled(spark, source)
-        k = best_k(spark, source)
-        table, models = mixture_sweep(spark, source)
+        pts, k = scaled(spark, source), best_k(spark, source)
         parts = {
             "kmeans": CU.kmeans_segments(pts, FEATURES, k),
-            "gmm": CU.mixture_segments(pts, FEATURES, table, models),
+            "gmm": mixture_labels(spark, source),
             "dbscan": dbscan(pts, FEATURES, density_eps(spark, source)),
-            "ward": CU.ward_segments(pts, FEATURES, k),
+            "hdbscan": hierarchical_density(spark, source),
+            "ward": ward_segments(pts, FEATURES, k),
             "spectral": CU.spectral_segments(pts, FEATURES, k),
         }
-        out = None
-        for m in METHODS:
-            part = parts[m].select(F.lit(m).alias("method"), "customer_id",
-                                   F.col("label").cast("int"))
-            out = part if out is None else out.unionByName(part)
-        return out
-    from pyspark.sql import functions as F
+        return reduce(DataFrame.unionByName, [parts[m].select(F.lit(m).alias("method"), "customer_id", F.col("label").cast("int")) for m in METHODS])
     return materialised(spark, source, "method_labels", build)
 
 
@@ -254,11 +250,10 @@ def method_metrics(spark: SparkSession, source: str) -> DataFrame:
     from basketlens.operators.validity import cluster_validity
 
     def build():
-        labels = method_labels(spark, source)
+        labels, p = method_labels(spark, source), ValidationParams()
         v = cluster_validity(scaled(spark, source), labels.withColumnRenamed("method", "labelling"),
                              FEATURES).withColumnRenamed("labelling", "method")
-        params = ValidationParams()
-        stab = bootstrap_stability(scaled(spark, source), labels, method_refits(spark, source),
-                                   params.bootstrap_rounds, params.stable_ari, params.seed)
+        stab = bootstrap_stability(scaled(spark, source), labels, FEATURES, method_settings(spark, source),
+                                   p.bootstrap_rounds, p.stable_ari, p.seed, p.bootstrap_rows)
         return v.join(stab, "method", "left")
     return materialised(spark, source, "method_metrics", build)

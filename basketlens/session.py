@@ -7,6 +7,8 @@ with ``DataFrame.checkpoint()`` into the folder the cluster names in
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -67,3 +69,15 @@ def cut_lineage(df):
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df):
+    """Write ``df`` as Parquet into the shared checkpoint folder and return it read back.
+
+    Later jobs read only the columns and rows they need, and Spark knows the
+    table's real size. After a checkpoint it goes on estimating from the old plan,
+    and over dozens of joins in a loop those estimates grow without bound.
+    """
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/stored-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
