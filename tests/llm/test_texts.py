@@ -253,3 +253,12 @@ def test_quality_counts_and_verdicts(docs, empty, spark):
     dropped = {x["doc_id"] for x in quality.judge_texts(rows, "text", ["lang"]).filter("not kept").collect()}
     assert dropped == {99, 100}
     assert quality.judge_texts(empty, "text", ["ids"]).count() == 0
+
+
+def test_lines_stay_unless_near_an_earlier_one_that_stays(spark):
+    first = "".join(R.choices("abcdefghij", k=100))
+    last = first[:10] + "XXXX" + first[14:60] + "YYYY" + first[64:]  # 8 edits from the first line, 5 are allowed
+    between = first[:10] + "XXXX" + first[14:]  # near both
+    rows = spark.createDataFrame([(1, first), (2, last), (3, between), (4, last)], "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(rows, "doc_id", "text").collect()}
+    assert got == {1: first, 2: last, 3: "", 4: ""}
