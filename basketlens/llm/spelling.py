@@ -13,8 +13,9 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import chain, combinations
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -24,8 +25,12 @@ from basketlens.llm.tables import tidy
 from basketlens.llm.words import slices
 from basketlens.session import cut_lineage
 
-LETTER = rb"(?:[A-Za-z]|\xC3[\x80-\xBF])"
-"""A letter in UTF-8: A-Z, a-z or U+00C0 to U+00FF."""
+LETTER = "[A-Za-z\u00C0-\u00FF]"
+
+
+def lower_ascii(text: str) -> str:
+    """The text with A-Z, and no other letters, in lower case."""
+    return text.encode().lower().decode()
 
 
 def count_words(docs: DataFrame, text: str, min_letters: int, min_count: int) -> DataFrame:
@@ -35,14 +40,14 @@ def count_words(docs: DataFrame, text: str, min_letters: int, min_count: int) ->
     letters. Null and empty texts have none. Words are counted in the tasks
     first, so a frequent word is sent once per task and run of texts.
     """
-    word = re.compile(LETTER + rb"{%d,}" % min_letters)
+    word = re.compile(f"{LETTER}{{{min_letters},}}")
 
     @tidy
     def count(batches):
         for batch in batches:
             for _, some in slices(batch.column(0), 4 << 20):
-                found = Counter(word.findall(b"\n".join(t for t in some.cast(pa.binary()).to_pylist() if t).lower()))
-                yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.binary()).cast(pa.string()), pa.array(found.values(), pa.int64())], ["word", "n"])
+                found = Counter(word.findall(lower_ascii("\n".join(filter(None, some.to_pylist())))))
+                yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(found.values(), pa.int64())], ["word", "n"])
 
     counted = docs.select(F.col(text).cast("string")).mapInArrow(count, "word string, n long")
     return counted.groupBy("word").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
@@ -50,43 +55,43 @@ def count_words(docs: DataFrame, text: str, min_letters: int, min_count: int) ->
 
 def _rest(letters: str, parts: int) -> list[str]:
     """The places of a multiset of letters, dealt into parts."""
-    out, seen = [[] for _ in range(parts)], Counter()
+    out, last, seen = [""] * parts, "", 0
     for letter in sorted(letters):
-        seen[letter] += 1
-        out[(ord(letter) + seen[letter]) % parts].append(letter)
-    return ["".join(p) for p in out]
+        seen = seen + 1 if letter == last else 1
+        out[(ord(letter) + seen) % parts] += letter
+        last = letter
+    return out
 
 
-def signatures(word: str) -> Iterator[tuple[int, str]]:
-    """(role, signature) pairs of a word.
+def signatures(word: str, longer: bool) -> Iterator[str]:
+    """Signatures of a word as one side of a pair: the longer one, or the other.
 
-    Words of equal length that differ in one letter share a signature of role 0.
-    If one has a letter more, they share one in which the longer has role 1 and
-    the shorter role -1.
+    Words that differ in one letter share a signature either way round.
     """
-    for role, shorter, parts, differ in ((0, len(word), 4, 2), (1, len(word) - 1, 2, 1), (-1, len(word), 2, 1)):
+    for shorter, parts, differ in ((len(word), 4, 2), (len(word) - longer, 2, 1)):
         half = shorter // 2
         for side, same, other in (("<", word[:half], word[half:]), (">", word[len(word) - half :], word[: len(word) - half])):
             places = _rest(other, parts)
             for left_out in combinations(range(parts), differ):
-                kept = "|".join("*" if i in left_out else p for i, p in enumerate(places))
-                yield role, f"{abs(role)}{shorter}{side}{same}|{kept}"
+                yield f"{differ}{shorter}{side}{same}|" + "|".join(["*" if i in left_out else p for i, p in enumerate(places)])
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """Both directions of every pair of distinct words at edit distance 1: `word`, `n`, `near`, `near_n`."""
-    def sign(batches):
-        for batch in batches:
-            for at in range(0, len(batch), 5_000):
-                rows = [(xxhash.xxh3_64_intdigest(s) - (1 << 63), role, i) for i, w in enumerate(batch.column("word").slice(at, 5_000).to_pylist()) for role, s in signatures(w)]
-                signature, role, place = zip(*rows)
-                some = batch.slice(at, 5_000).take(pa.array(place))
-                yield pa.RecordBatch.from_arrays([pa.array(signature, pa.int64()), pa.array(role, pa.int8()), some.column("word"), some.column("n")], ["signature", "role", "word", "n"])
-
-    signed = words.select("word", "n").mapInArrow(sign, "signature long, role byte, word string, n long")
-    other = signed.select("signature", F.col("role").alias("near_role"), F.col("word").alias("near"), F.col("n").alias("near_n"))
-    pairs = signed.join(other, "signature").filter(
-        (F.col("word") < F.col("near")) & (F.col("role") + F.col("near_role") == 0) & (F.levenshtein("word", "near", 1) == 1))
+    def signed(longer: bool, word: str, n: str) -> DataFrame:
+        def sign(batches):
+            for batch in batches:
+                for at in range(0, len(batch), 5_000):
+                    some = batch.slice(at, 5_000)
+                    found = [[xxhash.xxh3_64_intdigest(s) - (1 << 63) for s in signatures(w, longer)] for w in some.column(0).to_pylist()]
+                    place = np.repeat(np.arange(len(found)), [len(f) for f in found])
+                    yield pa.RecordBatch.from_arrays([pa.array(chain.from_iterable(found), pa.int64()), *some.take(pa.array(place)).columns], ["signature", word, n])
+
+        return words.select("word", "n").mapInArrow(sign, f"signature long, {word} string, {n} long")
+
+    apart = F.length("word") - F.length("near")
+    pairs = signed(True, "word", "n").join(signed(False, "near", "near_n"), "signature").filter(
+        ((apart == 1) | (apart == 0) & (F.col("word") < F.col("near"))) & (F.levenshtein("word", "near", 1) == 1))
     ways = F.array(F.struct("word", "n", "near", "near_n"), F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n")))
     return pairs.select(F.inline(ways)).distinct()
 
