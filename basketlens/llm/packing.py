@@ -119,7 +119,7 @@ def pack_documents(docs: DataFrame, key: str, text: str, tokenizer: str, path: s
         encoder = shared_encoder(definition.value)
         first, run, held = TaskContext.get().partitionId() << 40, [], 0
         for batch in batches:
-            for at, some in slices(batch.column("text"), 2 << 20):
+            for at, some in slices(batch.column("text"), 4 << 20):
                 ids, counts = encoder.encode(some, end_id)
                 run.append((batch.column("key").slice(at, len(some)), ids, counts))
                 held += len(ids)

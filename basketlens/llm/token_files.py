@@ -35,6 +35,9 @@ KNOWN_WORDS = 600_000
 SIGNS = "".join(c for c in string.punctuation if c != "'")
 """Signs that form a unit of their own behind letters; an apostrophe may not."""
 
+LATIN = regex.compile("[A-Za-zÀ-ÖØ-öø-įı-ſ]+")
+"""Letters that stay single letters when normalised; the dotted capital I does not."""
+
 
 class WordEncoder:
     """A public tokenizer that marks word ends and never joins words across white space.
@@ -102,7 +105,7 @@ class WordEncoder:
         for word in words:
             low = word.lower() if word.isascii() else word
             letters = low.rstrip(SIGNS)
-            if letters.isalpha() and (low.isascii() or all(map(self._is_letter, letters))):
+            if letters.isalpha() and (low.isascii() or LATIN.fullmatch(letters) or all(map(self._is_letter, letters))):
                 signs = low[len(letters) :]
                 units |= {letters, signs} if signs else {letters}
                 split.append((word, letters, signs))
