@@ -38,6 +38,10 @@ class TableStore:
         files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
         return [f.getPath().getName() for f in files.listStatus(folder) if f.isDirectory()] if files.exists(folder) else []
 
+    def parts(self, name: str) -> list[str]:
+        """Names of the tables stored side by side under ``name``, such as one per period."""
+        return sorted(self._folders(f"{self.root.rstrip('/')}/{name}"))
+
     def _complete(self, path: str) -> bool:
         mark = self.spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
         return mark.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(mark)
@@ -91,5 +95,4 @@ def load_period_export(store: TableStore, export: DataFrame, name: str = "invoic
 
 def raw_lines(store: TableStore, name: str = "invoice_lines") -> DataFrame:
     """The current rows of every period loaded into raw table ``name``."""
-    periods = store._folders(f"{store.root.rstrip('/')}/{name}")
-    return store.spark.read.schema(INVOICE_LINES_SCHEMA).parquet(*[store.path(f"{name}/{p}") for p in sorted(periods)])
+    return store.spark.read.schema(INVOICE_LINES_SCHEMA).parquet(*[store.path(f"{name}/{p}") for p in store.parts(name)])

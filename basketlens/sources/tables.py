@@ -9,6 +9,7 @@ mistyped column fails the job instead of silently producing nulls.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 INVOICE_LINES_SCHEMA = T.StructType([
@@ -95,47 +96,33 @@ def validate_schema(found: T.StructType, declared: T.StructType, source: str = "
         raise SchemaMismatch(f"{source}: " + "; ".join(problems))
 
 
-def read_declared(spark: SparkSession, path: str, schema: T.StructType,
-                  fmt: str = "parquet") -> DataFrame:
+def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read ``path`` under ``schema``, failing on a missing or mistyped column.
 
-    Parquet carries its own schema, which is checked from the file footers
-    (no data is scanned). CSV is read as text under the declared schema with
-    ``FAILFAST`` so an unparsable value fails the job.
+    The schema in the file footers is checked, so no data is scanned for it.
     """
-    if fmt == "parquet":
-        validate_schema(spark.read.parquet(path).schema, schema, path)
-        return spark.read.schema(schema).parquet(path)
-    if fmt == "csv":
-        header = spark.read.option("header", True).csv(path).columns
-        missing = [f.name for f in schema.fields if f.name not in header]
-        if missing:
-            raise SchemaMismatch(f"{path}: missing column(s) {', '.join(missing)}")
-        return (spark.read.schema(schema).option("header", True)
-                .option("mode", "FAILFAST").csv(path))
-    raise ValueError(f"unsupported format {fmt}")
-
-
-def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read table ``name`` stored as ``{root}/{name}.{fmt}`` under its declared schema."""
-    path = f"{root.rstrip('/')}/{name}.{fmt}"
+    validate_schema(spark.read.parquet(path).schema, schema, path)
+    return spark.read.schema(schema).parquet(path)
+
+
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read table ``name`` stored as ``{root}/{name}.parquet`` under its declared schema."""
+    path = f"{root.rstrip('/')}/{name}.parquet"
     schema = SCHEMAS.get(name)
     if schema is None:
-        return spark.read.format(fmt).load(path)
-    return read_declared(spark, path, schema, fmt)
+        return spark.read.parquet(path)
+    return read_declared(spark, path, schema)
 
 
-def read_invoice_lines(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+def read_invoice_lines(spark: SparkSession, root: str) -> DataFrame:
     """Raw invoice lines of every period under the declared schema."""
-    return read_table(spark, root, "invoice_lines", fmt).select(*INVOICE_COLUMNS)
+    return read_table(spark, root, "invoice_lines").select(*INVOICE_COLUMNS)
 
 
-def read_period_export(spark: SparkSession, path: str, period: str | None = None,
-                       fmt: str = "parquet") -> DataFrame:
+def read_period_export(spark: SparkSession, path: str, period: str | None = None) -> DataFrame:
     """One period's export; ``period`` labels rows when the export lacks the column."""
     if period is None:
-        return read_declared(spark, path, INVOICE_LINES_SCHEMA, fmt).select(*INVOICE_COLUMNS)
-    from pyspark.sql import functions as F
+        return read_declared(spark, path, INVOICE_LINES_SCHEMA).select(*INVOICE_COLUMNS)
     without = T.StructType([f for f in INVOICE_LINES_SCHEMA.fields if f.name != "period"])
-    return (read_declared(spark, path, without, fmt)
+    return (read_declared(spark, path, without)
             .withColumn("period", F.lit(period)).select(*INVOICE_COLUMNS))
