@@ -39,6 +39,8 @@ ASIDE_WORDS = set("""ad ads advert advertisement adverts banner breadcrumb bread
     gdpr masthead menu modal nav navbar navigation newsletter notice notices paywall popup promo promoted promotion related replies reply respond share sharing sidebar
     signup social sponsor sponsored subscribe subscription toolbar widget""".split())
 """Class and id words of parts beside the article."""
+STATES = set("allowed closed disabled enabled has hide is no not off on open opened show with without".split())
+"""Words that make a class name say something about the part it stands at, as in "has-sidebar" or "comments-open"."""
 CLOSED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}}
 """Open elements that the start of another one ends."""
 
@@ -75,10 +77,11 @@ def text_blocks(page: str) -> Iterator[tuple[str, bool, bool, str]]:
             continue
         words = {k.lower(): (a or b or c).lower() for k, a, b, c in ATTRIBUTE.findall(tag["rest"])} if tag["rest"].strip() else {}
         marks = re.sub(r"\d+", "", f"{words.get('class', '')} {words.get('id', '')}")
-        named = set(re.split(r"[^a-z]+", marks))
+        names = [set(re.split(r"[^a-z]+", mark)) for mark in marks.split()]
+        named = set().union(*names)
         beside = (name in ASIDES or name == "header" and not opened[-1][3] or words.get("role") in ASIDE_ROLES
                   or words.get("aria-hidden") == "true" or bool(re.search(r"(^|\s)hidden(\s|$)", tag["rest"])) or "display:none" in words.get("style", "").replace(" ", "")
-                  or name not in ("html", "body", "main") and not named.isdisjoint(ASIDE_WORDS))
+                  or name not in ("html", "body", "main") and any(n & ASIDE_WORDS and not n & STATES for n in names))
         if name not in BLOCKS and not beside:
             continue
         yield from block()
@@ -87,7 +90,7 @@ def text_blocks(page: str) -> Iterator[tuple[str, bool, bool, str]]:
         while opened[-1][0] in CLOSED_BY and name in CLOSED_BY[opened[-1][0]]:
             opened.pop()
         _, path, outer, main = opened[-1]
-        opened.append((name, f"{path}/{name}" + ("." + ".".join(sorted(named - {""})) if named - {""} else ""), outer or beside, main or name in ("article", "main")))
+        opened.append((name, f"{path}/{name}" + ("." + ".".join(sorted(named - {""})) if named - {""} else ""), (outer and name != "main") or beside, main or name in ("article", "main")))
     pieces.append(page[at:])
     yield from block()
 
@@ -108,15 +111,15 @@ def _tree(paths: list[str]) -> dict:
     return root
 
 
-def match_trees(one: dict, other: dict, path: str = "", other_path: str = "") -> tuple[int, dict[str, str]]:
-    """Simple tree matching of the children of two nodes: size, and the path in `other` of every matched path."""
+def _match(one: dict, other: dict, path: str, other_path: str):
+    """`match_trees` of two nodes; asks for the matches of their children by yielding the arguments."""
     left, right = list(one), list(other)
     best = [[(0, {})] * (len(right) + 1) for _ in range(len(left) + 1)]
     for i, a in enumerate(left, 1):
         for j, b in enumerate(right, 1):
             choices = [best[i - 1][j], best[i][j - 1]]
             if a.split(".")[0] == b.split(".")[0]:
-                size, pairs = match_trees(one[a], other[b], f"{path}/{a}", f"{other_path}/{b}")
+                size, pairs = yield one[a], other[b], f"{path}/{a}", f"{other_path}/{b}"
                 before = best[i - 1][j - 1]
                 # Equal class names count a little, to settle which of several alike elements match.
                 choices.append((before[0] + size + 10 + (a == b), before[1] | pairs | {f"{path}/{a}": f"{other_path}/{b}"}))
@@ -124,6 +127,24 @@ def match_trees(one: dict, other: dict, path: str = "", other_path: str = "") ->
     return best[-1][-1]
 
 
+def match_trees(one: dict, other: dict) -> tuple[int, dict[str, str]]:
+    """Simple tree matching of the children of two nodes: size, and the path in `other` of every matched path.
+
+    Open matches wait in a list, so trees may be of any depth.
+    """
+    waiting, answer = [_match(one, other, "", "")], None
+    while waiting:
+        try:
+            wanted = waiting[-1].send(answer)
+        except StopIteration as done:
+            waiting.pop()
+            answer = done.value
+        else:
+            waiting.append(_match(*wanted))
+            answer = None
+    return answer
+
+
 def learn_templates(pages: DataFrame, page: str, host: str, min_pages: int = 3) -> DataFrame:
     """`host` and the `template` paths whose text is the same on all its pages.
 

@@ -47,3 +47,16 @@ def test_archives_round_trip(spark, tmp_path):
     assert got == want
     warc.write_archives(rows.filter("false"), "page_id", "url", "html", (tmp_path / "none").as_uri())
     assert warc.read_archives(spark, (tmp_path / "none").as_uri()).count() == 0
+
+
+def test_class_names_about_the_layout_keep_the_article(spark):
+    bodies = ["<div class='content has-sidebar'><p>Text</p></div>", "<div class='site no-sidebar'><p>Text</p></div>", "<article class='post comments-open'><p>Text</p></article>",
+              "<div class='sidebar-wrap'><main><p>Text</p></main><p>Links</p></div>", "<p>Text</p><div class='site-footer'>Foot</div><div id='cookie-notice'>Cookies</div>"]
+    rows = spark.createDataFrame([(i, None, page(b)) for i, b in enumerate(bodies)], "page_id long, url string, html string")
+    assert {r["text"] for r in html_content.extract_text(rows, "html", "url").collect()} == {"Text"}
+
+
+def test_deeply_nested_pages(spark):
+    deep = ["<div>" * n + f"Story {n}" + "</div>" * n for n in (1500, 1501, 5000)]
+    rows = spark.createDataFrame([(i, "http://h.example/x", page(d)) for i, d in enumerate(deep)], "page_id long, url string, html string")
+    assert {r["page_id"]: r["text"] for r in html_content.extract_text(rows, "html", "url").collect()} == {0: "Story 1500", 1: "Story 1501", 2: "Story 5000"}
