@@ -1,12 +1,8 @@
-"""Minimisation where each objective evaluation is a distributed aggregate.
+"""Minimisation where each evaluation is one pass over distributed rows.
 
-The objective is only ever evaluated in batches: ``evaluate(points)`` takes a
-list of parameter vectors and returns their values, typically as one Spark
-job over a (small, cached) sufficient-statistics table with the candidate
-vectors broadcast. Each iteration of the quasi-Newton method below asks for
-one batch: several step lengths along the search direction, each with the
-central-difference stencil needed for its gradient. So one iteration costs
-one job, and only a handful of numbers move through the driver.
+``evaluate(points)`` takes a few parameter vectors and returns the value and the
+exact gradient at each, as sums over all rows. An iteration tries several step
+lengths along its direction in one job.
 """
 
 from __future__ import annotations
@@ -16,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-STEPS = (1.0, 0.5, 0.25, 0.1, 0.03, 0.01, 1e-3, 2.0, 4.0)
+STEPS = (1.0, 0.3, 0.1, 0.01, 3.0)
 
 
 @dataclass(frozen=True)
@@ -27,63 +23,49 @@ class Minimum:
     converged: bool
 
 
-def _stencil(x: np.ndarray, h: float) -> list[np.ndarray]:
-    pts = [x]
-    for i in range(len(x)):
-        e = np.zeros_like(x)
-        e[i] = h
-        pts += [x + e, x - e]
-    return pts
+def ln_gamma(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Logarithm of the gamma function of positive values, and its derivative.
 
+    Values are moved up to 8 or more, where a short series is exact to rounding.
+    """
+    x = np.array(x, float)
+    log, slope = np.zeros_like(x), np.zeros_like(x)
+    for _ in range(8):
+        small = x < 8
+        log[small] -= np.log(x[small])
+        slope[small] -= 1 / x[small]
+        x[small] += 1
+    s = 1 / (x * x)
+    log += (x - 0.5) * np.log(x) - x + 0.5 * np.log(2 * np.pi) + (1 / 12 - s * (1 / 360 - s * (1 / 1260 - s * (1 / 1680 - s / 1188)))) / x
+    slope += np.log(x) - 0.5 / x - s * (1 / 12 - s * (1 / 120 - s * (1 / 252 - s * (1 / 240 - s / 132))))
+    return log, slope
 
-def _gradient(values: Sequence[float], h: float) -> np.ndarray:
-    v = np.asarray(values[1:], dtype=float).reshape(-1, 2)
-    return (v[:, 0] - v[:, 1]) / (2 * h)
 
-
-def minimise(evaluate: Callable[[list[np.ndarray]], list[float]], x0: Sequence[float],
-             max_iter: int = 200, tol: float = 1e-12, gtol: float = 1e-7,
-             h: float = 1e-5) -> Minimum:
-    """BFGS with central-difference gradients and a batched step-length search."""
+def minimise(evaluate: Callable[[list[np.ndarray]], list[tuple[float, np.ndarray]]], x0: Sequence[float],
+             max_iter: int = 200, gtol: float = 1e-7) -> Minimum:
+    """Quasi-Newton (BFGS) search; ``converged`` only where the slope is gone, up to rounding of the sums."""
     x = np.asarray(x0, dtype=float)
-    d = len(x)
-    vals = evaluate(_stencil(x, h))
-    f, g = vals[0], _gradient(vals, h)
-    if not np.isfinite(f):
-        return Minimum(x, float(f), 0, False)
-    hinv = np.eye(d)
+    (f, g), eye = evaluate([x])[0], np.eye(len(x))
+    inverse, fresh = eye, True
     for it in range(1, max_iter + 1):
-        if np.linalg.norm(g, np.inf) < gtol:
-            return Minimum(x, f, it, True)
-        p = -hinv @ g
-        if g @ p >= 0:
-            hinv = np.eye(d)
-            p = -g
-        scale = min(1.0, 5.0 / max(np.linalg.norm(p, np.inf), 1e-300))
-        cands = [x + s * scale * p for s in STEPS]
-        batch = [pt for c in cands for pt in _stencil(c, h)]
-        vals = evaluate(batch)
-        per = len(batch) // len(cands)
-        fs = [vals[i * per] for i in range(len(cands))]
-        fs = [v if np.isfinite(v) else np.inf for v in fs]
-        best = int(np.argmin(fs))
-        if not fs[best] < f:
-            # No step decreased the objective: restart from steepest descent once.
-            if np.allclose(hinv, np.eye(d)):
-                return Minimum(x, f, it, True)
-            hinv = np.eye(d)
+        slope = np.abs(g).max()
+        if not np.isfinite(f) or slope < gtol:
+            return Minimum(x, f, it, bool(np.isfinite(f)))
+        p = -inverse @ g
+        p *= min(1.0, 5.0 / np.abs(p).max())
+        tried = [x + step * p for step in STEPS]
+        found = evaluate(tried)
+        values = [v if np.isfinite(v) else np.inf for v, _ in found]
+        best = int(np.argmin(values))
+        if not values[best] < f:
+            if fresh:
+                return Minimum(x, f, it, bool(slope < 1e-4))
+            inverse, fresh = eye, True  # the curvature misleads: go on straight downhill
             continue
-        x_new = cands[best]
-        g_new = _gradient(vals[best * per:(best + 1) * per], h)
-        s_vec, y_vec = x_new - x, g_new - g
-        f_old, f = f, fs[best]
-        x, g = x_new, g_new
-        sy = s_vec @ y_vec
-        if sy > 1e-12:
-            rho = 1.0 / sy
-            eye = np.eye(d)
-            hinv = ((eye - rho * np.outer(s_vec, y_vec)) @ hinv
-                    @ (eye - rho * np.outer(y_vec, s_vec)) + rho * np.outer(s_vec, s_vec))
-        if abs(f_old - f) <= tol * max(1.0, abs(f)):
-            return Minimum(x, f, it, True)
+        moved, turned = tried[best] - x, found[best][1] - g
+        x, f, g, fresh = tried[best], values[best], found[best][1], False
+        along = moved @ turned
+        if along > 1e-14:
+            left = eye - np.outer(moved, turned) / along
+            inverse = left @ inverse @ left.T + np.outer(moved, moved) / along
     return Minimum(x, f, max_iter, False)

@@ -56,8 +56,9 @@ def recommend(tiers: DataFrame, playbook: DataFrame, params: PlanParams = PlanPa
     avg_gap_days.
     """
     pb = playbook.select("segment", "action", "channels", "offer", "base_priority")
-    rows = {name: pb.filter(F.col("segment") == name).select(
-        *[F.col(c).alias(f"{tag}_{c}") for c in ("action", "channels", "offer", "base_priority")])
+    # An aggregate has a row even where the playbook lacks one.
+    rows = {name: pb.filter(F.col("segment") == name).agg(
+        *[F.first(c).alias(f"{tag}_{c}") for c in ("action", "channels", "offer", "base_priority")])
         for name, tag in ((params.fallback_segment, "gen"), (params.retention_row, "ret"),
                           (params.low_cost_row, "low"))}
     own = pb.select(F.col("segment"), *[F.col(c).alias(f"own_{c}") for c in

@@ -8,8 +8,8 @@ discounted at 1 % a month.
 
 Fitting plan: the summary is grouped by (x, tx, T) into weighted sufficient
 statistics - their number is bounded by the time span, not by the number of
-customers. The optimiser then evaluates a stencil of parameter vectors per
-iteration as one aggregate over that table, with the vectors broadcast.
+customers. Each step of the optimiser is one pass over that table, from which only
+the sums of the log-likelihood and its exact gradient return.
 Scoring is column arithmetic plus one vectorised Arrow UDF for the Gauss
 hypergeometric function.
 """
@@ -17,6 +17,7 @@ hypergeometric function.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -25,11 +26,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketlens.config import LifetimeParams
-from basketlens.functions.optimize import Minimum, minimise
+from basketlens.functions.optimize import Minimum, ln_gamma, minimise
 from basketlens.functions.ranking import row_number_by
-from basketlens.functions.stats import exact_percentiles, log_gamma, with_row
+from basketlens.functions.stats import exact_percentiles, with_row
 from basketlens.operators.cleaning import CLEAN_LINES_CTE as _CLEAN_CTE
 from basketlens.operators.features import describe_columns, money_sum
+from basketlens.session import cut_lineage
 
 SCORE_COLUMNS = ("p_alive", "exp_purchases_90", "exp_purchases_180", "exp_purchases_365",
                  "exp_spend", "clv")
@@ -104,36 +106,60 @@ def spend_frequency_correlation(summary: DataFrame) -> DataFrame:
 
 # --- BG/NBD --------------------------------------------------------------
 
-def _bgnbd_ll(x, tx, t, r, alpha, a, b):
-    a1 = log_gamma(r + x) - log_gamma(r) + r * F.log(alpha)
-    a2 = (log_gamma(a + b) + log_gamma(b + x) - log_gamma(b) - log_gamma(a + b + x))
-    a3 = -(r + x) * F.log(alpha + t)
-    a4 = F.log(a) - F.log(b + F.greatest(x, F.lit(1.0)) - 1) - (r + x) * F.log(alpha + tx)
-    m = F.greatest(a3, a4)
-    mix = F.when(x > 0, m + F.log(F.exp(a3 - m) + F.exp(a4 - m))).otherwise(a3)
-    return a1 + a2 + mix
-
-
-def _batch_evaluator(stats: DataFrame, ll_of, names, penalty: float):
-    """Evaluate -weighted mean LL + penalty * sum(theta^2) for many parameter vectors at once."""
-    spark = stats.sparkSession
-
+def purchase_likelihood(rows: np.ndarray, r: float, alpha: float, a: float, b: float) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Log-likelihood of each (x, tx, T) under BG/NBD, and its derivatives by r, alpha, a and b."""
+    x, tx, t = rows
+    rx, bx, ab, abx = ln_gamma(r + x), ln_gamma(b + x), ln_gamma(np.full(1, a + b)), ln_gamma(a + b + x)
+    r0, b0 = ln_gamma(np.full(1, r)), ln_gamma(np.full(1, b))
+    again = np.maximum(x, 1) + b - 1
+    alive = -(r + x) * np.log(alpha + t)
+    gone = np.where(x > 0, np.log(a) - np.log(again) - (r + x) * np.log(alpha + tx), -np.inf)
+    either = np.logaddexp(alive, gone)
+    q = np.exp(gone - either)
+    log = rx[0] - r0[0] + r * np.log(alpha) + ab[0] + bx[0] - b0[0] - abx[0] + either
+    return log, [rx[1] - r0[1] + np.log(alpha) - (1 - q) * np.log(alpha + t) - q * np.log(alpha + tx),
+                 r / alpha - (r + x) * ((1 - q) / (alpha + t) + q / (alpha + tx)),
+                 ab[1] - abx[1] + q / a,
+                 ab[1] + bx[1] - b0[1] - abx[1] - q / again]
+
+
+def spend_likelihood(rows: np.ndarray, p: float, q: float, v: float) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Log-likelihood of each (x, m) under gamma-gamma, and its derivatives by p, q and v."""
+    x, m = rows
+    both, own, rest = ln_gamma(p * x + q), ln_gamma(p * x), ln_gamma(np.full(1, q))
+    total = np.log(x * m + v)
+    log = both[0] - own[0] - rest[0] + q * np.log(v) + (p * x - 1) * np.log(m) + p * x * np.log(x) - (p * x + q) * total
+    return log, [x * (both[1] - own[1] + np.log(m) + np.log(x) - total), both[1] - rest[1] + np.log(v) - total, q / v - (p * x + q) / (x * m + v)]
+
+
+def _objective(stats: DataFrame, columns: Sequence[str], likelihood, penalty: float):
+    """Minus the mean log-likelihood plus ``penalty`` times the squared parameters, by the parameters' logarithms.
+
+    Every task sums value and gradient over its rows, so only these sums leave it.
+    """
     def evaluate(points):
-        rows = [(i, *[float(math.exp(v)) for v in p]) for i, p in enumerate(points)]
-        pts = spark.createDataFrame(rows, "j int, " + ", ".join(f"{n} double" for n in names))
-        # The candidate table holds a few dozen parameter vectors.
-        joined = stats.withColumn("_k", F.lit(1)).join(
-            F.broadcast(pts.withColumn("_k", F.lit(1))), "_k")
-        ll = ll_of(*[F.col(n) for n in names])
-        res = joined.groupBy("j").agg(
-            (F.sum(F.col("w") * ll) / F.sum("w")).alias("mll")).collect()
-        by_j = {r["j"]: r["mll"] for r in res}
+        tried = [np.exp(p) for p in points]
+
+        def sums(batches):
+            out = np.zeros((len(tried), 2 + len(tried[0])))
+            for pdf in batches:
+                rows, w = pdf[list(columns)].to_numpy(float).T, pdf["w"].to_numpy(float)
+                for i, values in enumerate(tried):
+                    with np.errstate(all="ignore"):
+                        log, slopes = likelihood(rows, *values)
+                    out[i] += [w.sum(), w @ log, *(w @ s for s in slopes)]
+            yield pd.DataFrame({"point": np.arange(len(tried)), **{f"s{i}": v for i, v in enumerate(out.T)}})
+
+        names = [f"s{i}" for i in range(2 + len(tried[0]))]
+        parts = stats.mapInPandas(sums, "point int, " + ", ".join(f"{n} double" for n in names))
+        found = {row["point"]: np.array(row[1:]) for row in parts.groupBy("point").agg(*[F.sum(n).alias(n) for n in names]).collect()}
         out = []
-        for i, p in enumerate(points):
-            mll = by_j.get(i)
-            theta = np.exp(np.asarray(p))
-            val = (-mll + penalty * float(np.sum(theta ** 2))) if mll is not None else np.inf
-            out.append(val if np.isfinite(val) else np.inf)
+        for i, values in enumerate(tried):
+            total = found.get(i, np.zeros(len(names)))
+            if not total[0] > 0:
+                out.append((math.inf, np.zeros(len(values))))
+                continue
+            out.append((float(penalty * values @ values - total[1] / total[0]), values * (2 * penalty * values - total[2:] / total[0])))
         return out
     return evaluate
 
@@ -158,11 +184,7 @@ def fit_bgnbd(summary: DataFrame, penalty: float = 0.001, x="frequency", tx="rec
     scale = scale if scale > 0 else 1.0
     scaled = stats.select((F.col("x")).alias("x"), (F.col("tx") / scale).alias("tx"),
                           (F.col("t") / scale).alias("t"), "w")
-    from basketlens.session import cut_lineage
-    scaled = cut_lineage(scaled)
-    ev = _batch_evaluator(
-        scaled, lambda r, al, a, b: _bgnbd_ll(F.col("x"), F.col("tx"), F.col("t"), r, al, a, b),
-        ["r", "alpha", "a", "b"], penalty)
+    ev = _objective(cut_lineage(scaled), ["x", "tx", "t"], purchase_likelihood, penalty)
     res = minimise(ev, [0.0, 0.0, 0.0, 0.0])
     r, alpha, a, b = (float(v) for v in np.exp(res.x))
     return {"r": r, "alpha": alpha * scale, "a": a, "b": b, "mean_ll": -(res.value - penalty * (
@@ -179,23 +201,15 @@ def purchase_model_fit(summary: DataFrame, penalty: float = 0.001) -> DataFrame:
 
 # --- gamma-gamma -----------------------------------------------------------
 
-def _gg_ll(x, m, p, q, v):
-    px = p * x
-    return (log_gamma(px + q) - log_gamma(px) - log_gamma(q) + q * F.log(v)
-            + (px - 1) * F.log(m) + px * F.log(x) - (px + q) * F.log(x * m + v))
-
-
 def fit_gamma_gamma(summary: DataFrame, penalty: float = 0.001) -> tuple[dict, Minimum, int]:
     """Fit (p, q, v) on repeat buyers (frequency > 0) by penalised maximum likelihood."""
     rep = (summary.filter((F.col("frequency") > 0) & (F.col("monetary") > 0))
            .groupBy(F.col("frequency").cast("double").alias("x"),
                     F.col("monetary").cast("double").alias("m"))
            .agg(F.count(F.lit(1)).cast("double").alias("w")))
-    from basketlens.session import cut_lineage
     rep = cut_lineage(rep)
     n = int(rep.agg(F.sum("w")).collect()[0][0] or 0)
-    ev = _batch_evaluator(rep, lambda p, q, v: _gg_ll(F.col("x"), F.col("m"), p, q, v),
-                          ["p", "q", "v"], penalty)
+    ev = _objective(rep, ["x", "m"], spend_likelihood, penalty)
     res = minimise(ev, [0.0, 0.0, 0.0])
     p, q, v = (float(z) for z in np.exp(res.x))
     return {"p": p, "q": q, "v": v}, res, n
@@ -295,7 +309,7 @@ def score_lifetime_value(summary: DataFrame, bg: dict, gg: dict,
         "customer_id",
         _finite_or_zero(p_alive_expr(x, tx, ta, lit["r"], lit["alpha"], lit["a"], lit["b"]))
         .alias("p_alive"),
-        *[F.col("_e")[i].alias(f"exp_purchases_{h}") for i, h in enumerate(params.horizons)],
+        *[_finite_or_zero(F.col("_e")[i]).alias(f"exp_purchases_{h}") for i, h in enumerate(params.horizons)],
         "exp_spend", _finite_or_zero(clv).alias("clv"))
 
 
@@ -352,7 +366,6 @@ def holdout_predictions(holdout: DataFrame, params: LifetimeParams = LifetimePar
         F.col("t_age_cal").cast("double"), F.col("duration_holdout").cast("double")))
     finite = ~F.isnan("predicted") & F.col("predicted").isNotNull() & \
         (F.abs(F.col("predicted")) != float("inf"))
-    from basketlens.session import cut_lineage
     pred = cut_lineage(pred.withColumn("_finite", finite))
     return pred, pen
 

@@ -4,12 +4,10 @@ Labellings are long tables (labelling, customer_id, label) with -1 for
 noise, so every labelling is measured in one grouped plan. Indices use
 non-noise points only and are null when fewer than two clusters exist.
 
-Silhouette needs every pairwise distance (that is its definition). It is
-computed in blocks: query points are packed into blocks and each cluster's
-points into chunks of bounded size; each (query block, chunk) pair is one
-numpy task that emits only per-(point, cluster) distance sums, never the
-pairs. For large populations use :func:`silhouette_sampled`, whose sample
-bounds the work.
+Silhouette needs every pairwise distance (that is its definition). Points are
+dealt into blocks of bounded size, and each pair of blocks is one numpy task that
+emits only sums per point and cluster, never the pairs. For large populations use
+:func:`silhouette_sampled`, whose sample bounds the work.
 """
 
 from __future__ import annotations
@@ -20,68 +18,61 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from basketlens.functions.ranking import row_number_by
 from basketlens.functions.stats import with_row
+from basketlens.session import cut_lineage
 
 BLOCK = 2048
 
 
-def _vec(cols):
-    return F.array(*[F.col(c).cast("double") for c in cols])
+_PARTIAL = "labelling string, customer_id long, own int, other int, dsum double, cnt long"
 
 
-_PARTIAL = T.StructType([
-    T.StructField("labelling", T.StringType()), T.StructField("customer_id", T.LongType()),
-    T.StructField("own", T.IntegerType()), T.StructField("other", T.IntegerType()),
-    T.StructField("dsum", T.DoubleType()), T.StructField("cnt", T.LongType())])
-
+def silhouette_per_point(points: DataFrame, labels: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Silhouette s(i) of every non-noise point: (labelling, customer_id, label, s).
 
-def _block_sums(batches):
-    for pdf in batches:
+    The distances of two blocks of points are computed once for all labellings.
+    """
+    cols = list(cols)
+    names = sorted(r["labelling"] for r in labels.select("labelling").distinct().collect())
+    of = F.map_from_entries(F.collect_list(F.struct("labelling", "label")))
+    rated = labels.filter(F.col("label") >= 0).groupBy("customer_id").agg(of.alias("_of"))
+    pts = cut_lineage(rated.select("customer_id", *[F.coalesce(F.col("_of")[name], F.lit(-1)).cast("int").alias(f"_l{i}") for i, name in enumerate(names)])
+                      .join(points.select("customer_id", *cols), "customer_id"))
+    blocks = max(1, -(-pts.count() // BLOCK))
+    placed = pts.withColumn("_block", F.pmod(F.xxhash64("customer_id"), F.lit(blocks)).cast("int"))
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    asking = placed.withColumn("_other", every).withColumn("_asks", F.lit(True))
+    asked = placed.withColumnRenamed("_block", "_other").withColumn("_block", every).withColumn("_asks", F.lit(False))
+
+    def sums(pdf: pd.DataFrame) -> pd.DataFrame:
+        one, other = pdf[pdf["_asks"]], pdf[~pdf["_asks"]]
+        x, y = one[cols].to_numpy(float), other[cols].to_numpy(float)
+        far = np.zeros((len(x), len(y)))
+        for i in range(len(cols)):
+            far += (x[:, i, None] - y[None, :, i]) ** 2
+        np.sqrt(far, out=far)
         out = []
-        for row in pdf.itertuples(index=False):
-            q = np.asarray(list(row.q_vecs), dtype=float)
-            r = np.asarray(list(row.r_vecs), dtype=float)
-            if len(q) == 0 or len(r) == 0:
-                continue
-            d = np.sqrt(np.maximum(((q[:, None, :] - r[None, :, :]) ** 2).sum(axis=2), 0.0))
+        for i, name in enumerate(names):
+            own, theirs = one[f"_l{i}"].to_numpy(), other[f"_l{i}"].to_numpy()
+            found = np.unique(theirs[theirs >= 0])
+            member = theirs[:, None] == found[None]
+            asks = np.flatnonzero(own >= 0)
+            total = far[asks] @ member.astype(float)
             out.append(pd.DataFrame({
-                "labelling": row.labelling, "customer_id": np.asarray(row.q_ids, dtype=np.int64),
-                "own": np.asarray(row.q_labels, dtype=np.int32), "other": np.int32(row.label),
-                "dsum": d.sum(axis=1), "cnt": np.int64(len(r))}))
-        if out:
-            yield pd.concat(out, ignore_index=True)
+                "labelling": name, "customer_id": np.repeat(one["customer_id"].to_numpy()[asks], len(found)), "own": np.repeat(own[asks], len(found)),
+                "other": np.tile(found, len(asks)), "dsum": total.ravel(), "cnt": np.tile(member.sum(0), len(asks))}))
+        return pd.concat(out, ignore_index=True)
 
-
-def silhouette_per_point(points: DataFrame, labels: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Silhouette s(i) of every non-noise point: (labelling, customer_id, label, s)."""
-    cols = list(cols)
-    pts = (labels.filter(F.col("label") >= 0)
-           .join(points.select("customer_id", _vec(cols).alias("v")), "customer_id"))
-    sizes = pts.groupBy("labelling", "label").agg(F.count(F.lit(1)).alias("_n"))
-    tot = pts.groupBy("labelling").agg(F.count(F.lit(1)).alias("_tot"))
-    h = F.xxhash64("customer_id")
-    # Chunk and block sizes come from counts; the count tables hold one row
-    # per cluster and per labelling.
-    chunked = (pts.join(F.broadcast(sizes), ["labelling", "label"])
-               .withColumn("chunk", F.pmod(h, F.ceil(F.col("_n") / BLOCK)).cast("int")))
-    chunks = chunked.groupBy("labelling", "label", "chunk").agg(F.collect_list("v").alias("r_vecs"))
-    blocked = (pts.join(F.broadcast(tot), "labelling")
-               .withColumn("qb", F.pmod(h, F.ceil(F.col("_tot") / BLOCK)).cast("int")))
-    blocks = blocked.groupBy("labelling", "qb").agg(
-        F.collect_list("customer_id").alias("q_ids"), F.collect_list("label").alias("q_labels"),
-        F.collect_list("v").alias("q_vecs"))
-    tasks = blocks.join(chunks, "labelling").repartition("labelling", "qb", "label", "chunk")
-    partial = tasks.mapInPandas(_block_sums, _PARTIAL)
-    sums = partial.groupBy("labelling", "customer_id", "own", "other").agg(
+    partial = asking.unionByName(asked).groupBy("_block", "_other").applyInPandas(sums, _PARTIAL)
+    per_cluster = partial.groupBy("labelling", "customer_id", "own", "other").agg(
         F.sum("dsum").alias("dsum"), F.sum("cnt").alias("cnt"))
-    own = sums.filter(F.col("own") == F.col("other")).select(
+    own = per_cluster.filter(F.col("own") == F.col("other")).select(
         "labelling", "customer_id", F.col("own").alias("label"),
         F.when(F.col("cnt") > 1, F.col("dsum") / (F.col("cnt") - 1)).alias("a"),
         F.col("cnt").alias("own_n"))
-    other = (sums.filter(F.col("own") != F.col("other"))
+    other = (per_cluster.filter(F.col("own") != F.col("other"))
              .groupBy("labelling", "customer_id").agg(F.min(F.col("dsum") / F.col("cnt")).alias("b")))
     s = own.join(other, ["labelling", "customer_id"], "left")
     val = F.when((F.col("own_n") <= 1) | F.col("b").isNull(), F.lit(0.0)).otherwise(
