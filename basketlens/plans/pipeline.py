@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.config import FEATURES, PlanParams
+from basketlens.config import PlanParams
 from basketlens.operators import campaign as CP
 from basketlens.operators import churn_models as CM
 from basketlens.operators import lifetime as LV
@@ -24,6 +24,7 @@ from basketlens.operators import returns as RT
 from basketlens.operators.segments import cluster_profiles, segment_naming
 from basketlens.operators.validity import best_clustering, clustering_ranking
 from basketlens.plans import stages as S
+from basketlens.session import stored as stored_table
 from basketlens.sources.store import TableStore, default_root
 from basketlens.sources.tables import read_table
 
@@ -105,12 +106,13 @@ def validation_suite_run(spark: SparkSession, source: str, store: TableStore | N
 
     keep("lifetime_holdout_validation", LV.lifetime_holdout_validation(S.lifetime_holdout(spark, source)))
     feats = S.features(spark, source)
-    plan = CP.campaign_plan(CP.value_tiers(plan_customers(spark, source)),
-                            read_table(spark, source, "segment_playbook"))
+    # Every scenario reads these tables, so they are computed once.
+    plan = stored_table(CP.campaign_plan(CP.value_tiers(plan_customers(spark, source)),
+                                         read_table(spark, source, "segment_playbook")))
     costs = read_table(spark, source, "channel_costs")
     scen = read_table(spark, source, "roi_scenarios")
-    camp = RT.campaign_table(plan, feats, costs, read_table(spark, source, "response_priors"))
-    blanket = RT.blanket_baseline(plan, feats, costs, scen)
+    camp = stored_table(RT.campaign_table(plan, feats, costs, read_table(spark, source, "response_priors")))
+    blanket = stored_table(RT.blanket_baseline(plan, feats, costs, scen))
     keep("scenario_simulation", RT.scenario_simulation(camp, blanket, scen))
     keep("churn_threshold_sensitivity", CM.threshold_sensitivity(feats))
     return _manifest(spark, st, stored)
