@@ -262,3 +262,11 @@ def test_lines_stay_unless_near_an_earlier_one_that_stays(spark):
     rows = spark.createDataFrame([(1, first), (2, last), (3, between), (4, last)], "doc_id long, text string")
     got = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(rows, "doc_id", "text").collect()}
     assert got == {1: first, 2: last, 3: "", 4: ""}
+
+
+def test_common_sequences_are_counted_in_whole_texts(spark):
+    """What is common only far into a long text counts as common too."""
+    r = random.Random(3)
+    rare = "".join(r.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(30_000))
+    often = line_dedup._frequencies(spark.createDataFrame([(rare + "0123456789" * 200,), (None,)], "text string"), 8)
+    assert (often > 0).sum() == 10
