@@ -83,3 +83,23 @@ def test_knn_queries_outside_reference_range(spark, monkeypatch):
     for q in queries:
         expect = [rid for _, rid in sorted((math.dist(q[1:], r[1:]), r[0]) for r in refs)[:4]]
         assert [rid for _, rid in sorted(by_q[q[0]])] == expect, q[0]
+
+
+def test_knn_over_many_blocks(spark, monkeypatch):
+    """Points in small blocks, many of them equal, and weights: as brute force."""
+    monkeypatch.setattr(N, "BRUTE_FORCE_PAIRS", 0)
+    monkeypatch.setattr(N, "BLOCK_POINTS", 24)
+    rng = random.Random(5)
+    refs = [(i, *[float(rng.choice([0, 0, 1, 2, 5])) if i % 2 else rng.gauss(0, 2) for _ in COLS], rng.randrange(1, 4)) for i in range(500)]
+    queries = [r[:5] for r in refs[:300]] + [(9000, 30.0, -20.0, 1.0, 2.0)]
+    schema = "customer_id long, a double, b double, c double, d double"
+    got = {}
+    for r in N.knn(spark.createDataFrame(queries, schema), spark.createDataFrame(refs, schema + ", n long"), 5, COLS, weight="n").collect():
+        got.setdefault(r["qid"], []).append((r["dist"], r["rid"], r["cum_w"]))
+    for q in queries:
+        want, total = [], 0
+        for _, rid, n in sorted((math.sqrt(sum((x - y) ** 2 for x, y in zip(q[1:], r[1:5]))), r[0], r[5]) for r in refs):
+            if total < 5:
+                total += n
+                want.append((rid, total))
+        assert [x[1:] for x in sorted(got[q[0]])] == want, q
