@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
+import time
+from glob import glob
+
+from basketlens.session import DROP_SHUFFLES, cut_lineage, stored
 import pytest
 from pyspark.sql import functions as F
 
@@ -31,3 +37,18 @@ def test_partition_values_keep_their_type(spark, tmp_path):
     rows = spark.createDataFrame([("2021", 1), ("01", 2), (None, 3)], "period string, n int")
     stored = TableStore(spark, str(tmp_path)).write(rows, "periods", partition_by=("period",))
     assert {tuple(r) for r in stored.collect()} == {("2021", 1), ("01", 2), (None, 3)}
+
+
+def test_written_steps_leave_no_shuffle_files(spark):
+    local = os.environ.get("SPARK_LOCAL_DIRS") or spark.sparkContext.getConf().get("spark.local.dir", tempfile.gettempdir())
+    files = lambda: set(glob(f"{local}/**/blockmgr-*/*/shuffle_*") + glob(f"{local}/blockmgr-*/*/shuffle_*"))
+    known, rows = files(), spark.range(1000).repartition(7, "id")
+    assert rows.collect() and files() - known  # Spark keeps those of a query that may run again
+    known, setting = files(), spark.conf.get(DROP_SHUFFLES, None)
+    assert cut_lineage(spark.range(1000).repartition(7, "id")).count() == stored(spark.range(1000).repartition(7, "id")).count() == 1000
+    for _ in range(50):
+        # The two counts shuffle one row per partition each.
+        if len(left := {f.split("shuffle_")[1].split("_")[0] for f in files() - known}) <= 2:
+            break
+        time.sleep(0.1)
+    assert len(left) <= 2 and spark.conf.get(DROP_SHUFFLES, None) == setting
