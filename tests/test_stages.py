@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from basketlens.operators.cleaning import clean_invoice_lines
 from basketlens.plans import stages
 from basketlens.sources.tables import INVOICE_LINES_SCHEMA
 
@@ -17,3 +18,11 @@ def test_changed_source_gives_changed_stage(spark, tmp_path):
         assert stages.features(spark, source).count() == n
     plan = stages.clean_lines(spark, source).select("customer_id")._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<customer_id:bigint>" in plan
+
+
+def test_lines_are_dealt_out_before_repeats_are_sought(spark, capsys):
+    """Otherwise each reading task holds all of its lines."""
+    raw = spark.createDataFrame([], INVOICE_LINES_SCHEMA)
+    clean_invoice_lines(raw).explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange"):]
