@@ -7,8 +7,9 @@ import tempfile
 import time
 from glob import glob
 
-from basketlens.session import DROP_SHUFFLES, cut_lineage, stored
+from basketlens.session import DROP_SHUFFLES, OPEN_FILES, cut_lineage, stored
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from basketlens.sources.store import TableStore
@@ -52,3 +53,17 @@ def test_written_steps_leave_no_shuffle_files(spark):
             break
         time.sleep(0.1)
     assert len(left) <= 2 and spark.conf.get(DROP_SHUFFLES, None) == setting
+
+
+def test_partitioned_tables_are_written_without_sorting(spark, tmp_path, monkeypatch):
+    seen, write = [], DataFrameWriter.parquet
+
+    def parquet(self, *args, **kwargs):
+        seen.append(int(spark.conf.get(OPEN_FILES)))
+        return write(self, *args, **kwargs)
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    before = spark.conf.get(OPEN_FILES)
+    rows = spark.range(200).select("id", (F.col("id") % 40).alias("period"))  # more periods than open files
+    table = TableStore(spark, str(tmp_path)).write(rows, "periods", partition_by=("period",))
+    assert rows.exceptAll(table).count() == 0 and table.count() == 200
+    assert seen[0] > 0 and spark.conf.get(OPEN_FILES) == before
